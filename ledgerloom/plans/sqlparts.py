@@ -49,3 +49,9 @@ def parse_number(expr: str) -> str:
 def strict_ddmmyyyy(expr: str) -> str:
     return (f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
             f"THEN CAST(try_strptime({expr}, '%d-%m-%Y') AS TIMESTAMP) END)")
+
+
+def title_case(expr: str) -> str:
+    """Title case per run of letters, as ``change_case_title``."""
+    return (r"array_to_string(list_transform(regexp_extract_all(" + expr + r", '(\p{L}+|\P{L}+)', 1), "
+            r"lambda x: CASE WHEN regexp_matches(x, '^\p{L}') THEN upper(left(x, 1)) || lower(substr(x, 2)) ELSE x END), '')")
