@@ -139,3 +139,21 @@ def grouped_exact_median(df: DataFrame, group: Sequence[str], column: str, out:
     res = vc.groupBy(*group).agg(
         ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2).cast("double").alias(out))
     return res
+
+
+def first_k_by(df: DataFrame, group: Sequence[str], value: str, pos: str, k: int, spread: int = 64,
+               out: str = "items") -> DataFrame:
+    """Per group, the ``k`` values with the smallest ``pos``, as an ordered array.
+
+    Ranking runs in two rounds: first within ``spread`` hash slices of each
+    group, then over the at most ``k * spread`` survivors, so a group with
+    very many values is ranked by many tasks.
+    """
+    group = list(group)
+    sliced = df.withColumn("_s", F.pmod(F.xxhash64(F.col(value)), F.lit(spread)))
+    w1 = Window.partitionBy(*group, "_s").orderBy(pos, value)
+    first = sliced.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k)
+    w2 = Window.partitionBy(*group).orderBy(pos, value)
+    best = first.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k)
+    return best.groupBy(*group).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_r", value))), lambda s: s[value]).alias(out))
