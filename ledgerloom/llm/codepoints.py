@@ -55,18 +55,14 @@ class Words:
         at = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.start - 1, count)
         return (h[at] % np.uint64(size)).astype(np.int64), word
 
-    def word_scores(self, table: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
-        """The mean of ``table`` rows over the n-grams of each word; one table part per order."""
-        size = len(table) // len(orders)
-        total = np.zeros((len(self.start), *table.shape[1:]))
-        number = np.zeros(len(self.start))
-        for k, n in enumerate(orders):
-            gram, word = self.grams(n, size)
-            number += np.bincount(word, minlength=len(total))
-            values = table[gram + k * size]
-            if table.ndim == 1:
-                total += np.bincount(word, values, len(total))
-            else:
-                for j in range(table.shape[1]):
-                    total[:, j] += np.bincount(word, values[:, j], len(total))
-        return total / np.maximum(number, 1).reshape(-1, *[1] * (table.ndim - 1))
+    def whole(self, size: int) -> np.ndarray:
+        """A hash of each whole word."""
+        if not len(self.start):
+            return np.zeros(0, np.int64)
+        place = np.arange(len(self.chars)) - np.repeat(np.append(0, self.start),
+                                                       np.diff(np.concatenate([[0], self.start, [len(self.chars)]])))
+        mixed = (self.chars + place.astype(np.uint64) * np.uint64(0x100000001B3)) * MIX
+        mixed ^= mixed >> np.uint64(32)
+        total = np.append(np.uint64(0), np.cumsum(mixed * MIX))
+        h = (total[self.end] - total[self.start]) * MIX
+        return ((h >> np.uint64(20)) % np.uint64(size)).astype(np.int64)
