@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.spans import rewrite_text
 from ledgerloom.session import read_table
 
 #: What separates words once ASCII letters are lower-cased.
@@ -129,12 +130,14 @@ def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", drop_
     stay as they are.
     """
     # Each word with what follows it, so that the pieces join up to the text again.
-    pieces = F.split(F.col(text), f"(?<={GAP_ANY_CASE})(?!{GAP_ANY_CASE})")
-    first = F.when(F.regexp_like(F.col(text), F.lit(f"^{GAP_ANY_CASE}")), 1).otherwise(0)
+    body = F.col("text")
+    pieces = F.split(body, f"(?<={GAP_ANY_CASE})(?!{GAP_ANY_CASE})")
+    first = F.when(F.regexp_like(body, F.lit(f"^{GAP_ANY_CASE}")), 1).otherwise(0)
     kept = F.filter(pieces, lambda _, i: ~F.exists("hits", lambda h: (i - first >= h["start"]) & (i - first < h["end"])))
-    clean = F.when(F.size("hits") == 0, F.col(text)).otherwise(F.array_join(kept, ""))
-    return (find_passages(docs, items, text).where((F.size("hits") == 0) | (_hit_words() < drop_share * F.col("n_words")))
-            .withColumn(text, clean).select(*docs.columns))
+    return rewrite_text(
+        docs, text,
+        lambda rows: find_passages(rows, items).where((F.size("hits") == 0) | (_hit_words() < drop_share * F.col("n_words"))),
+        F.when(F.size("hits") == 0, body).otherwise(F.array_join(kept, "")))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.joins import broadcast_if_small
-from ledgerloom.llm.spans import SPAN, match_spans, ordered_spans, replace_spans, spans_text
+from ledgerloom.llm.spans import SPAN, match_spans, ordered_spans, replace_spans, rewrite_text, spans_text
 from ledgerloom.session import read_table
 
 # The possessive quantifiers (++) and look-behinds keep long runs of text from being searched over and over.
@@ -110,10 +110,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", **thresholds: float)
 
 def sanitise(docs: DataFrame, text: str = "text", **thresholds: float) -> DataFrame:
     """``docs`` with personal data masked by kind and revealing words generalised to ``[TERM]``."""
-    found = find_personal_data(docs, text, **thresholds)
     spans = ordered_spans(F.col("personal"), KINDS, kind_first=False)
-    masked = replace_spans(F.col(text), spans, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    return found.withColumn(text, masked).select(*docs.columns)
+    masked = replace_spans(F.col("text"), spans, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+    return rewrite_text(docs, text, lambda rows: find_personal_data(rows, **thresholds), masked)
 
 
 def personal_data_digest(spark: SparkSession, folder: str) -> DataFrame:

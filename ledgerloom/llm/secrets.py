@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerloom.llm.spans import SPAN, match_spans, ordered_spans, replace_spans, spans_text
+from ledgerloom.llm.spans import SPAN, match_spans, ordered_spans, replace_spans, rewrite_text, spans_text
 from ledgerloom.session import read_table
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -162,9 +162,8 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null texts stay null.
     """
-    found = find_secrets(docs.select("*"), text)
-    return found.withColumn(text, replace_spans(F.col(text), F.col("secrets"), lambda s: F.lit("[SECRET]"))).select(
-        *docs.columns)
+    return rewrite_text(docs, text, find_secrets,
+                        replace_spans(F.col("text"), F.col("secrets"), lambda s: F.lit("[SECRET]")))
 
 
 def secret_digest(spark: SparkSession, folder: str) -> DataFrame:

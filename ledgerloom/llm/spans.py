@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -69,3 +69,14 @@ def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column
     return F.when(F.size(spans) == 0, text).otherwise(
         F.aggregate(spans, start, step,
                     lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))))
+
+
+def rewrite_text(docs: DataFrame, text: str, mark: Callable[[DataFrame], DataFrame], new: Column) -> DataFrame:
+    """``docs`` with ``text`` changed to ``new``, which may use the columns that ``mark`` adds.
+
+    ``mark`` sees a single column ``text`` beside the packed row, so no column of ``docs`` can clash
+    with those it adds. Rows that ``mark`` drops are dropped.
+    """
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_packed"), F.col(text).alias("text"))
+    done = mark(packed).select("_packed", new.alias("_new"))
+    return done.select(*[F.col("_new").alias(c) if c == text else F.col("_packed")[c].alias(c) for c in docs.columns])
