@@ -46,6 +46,11 @@ def parse_number(c, decimal_separator: str = ".", parentheses_are_negative: bool
     return F.when(negative & value.isNotNull(), -value).otherwise(value)
 
 
+def is_numeric_column(c) -> Column:
+    """Whether the column's type is a number; Spark settles this when it plans the query."""
+    return F.typeof(_col(c)).rlike("^(tinyint|smallint|int|bigint|float|double|decimal)")
+
+
 def is_plain_number(c) -> Column:
     """A value that, trimmed, is an optional sign, digits and an optional point.
 
@@ -53,7 +58,8 @@ def is_plain_number(c) -> Column:
     plain whenever they are not NULL.
     """
     c = _col(c)
-    return c.isNotNull() & strip_whitespace(c.cast("string"), ASCII_SPACE_CLASS).rlike(PLAIN_NUMBER)
+    plain_text = strip_whitespace(c.cast("string"), ASCII_SPACE_CLASS).rlike(PLAIN_NUMBER)
+    return c.isNotNull() & (is_numeric_column(c) | plain_text)
 
 
 def plain_number_or_zero(c, dtype: str = "decimal(38,6)") -> Column:
@@ -64,7 +70,10 @@ def plain_number_or_zero(c, dtype: str = "decimal(38,6)") -> Column:
     """
     c = _col(c)
     trimmed = strip_whitespace(c.cast("string"), ASCII_SPACE_CLASS)
-    return F.when(is_plain_number(c), trimmed.try_cast(dtype)).otherwise(F.lit(0).cast(dtype))
+    # A double may print as 1.23E7, so numbers are converted as numbers and only text is read as text.
+    value = F.when(is_numeric_column(c), c.try_cast("double").try_cast(dtype)).when(
+        is_plain_number(c), trimmed.try_cast(dtype))
+    return F.coalesce(value, F.lit(0).cast(dtype))
 
 
 def round_number(c, decimals: int = 0, direction: str = "nearest") -> Column:

@@ -90,7 +90,7 @@ def change_case_title(c) -> Column:
     cased = F.transform(
         runs,
         lambda r: F.when(r.rlike("^\\p{L}"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))))
         .otherwise(r),
     )
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

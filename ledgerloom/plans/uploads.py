@@ -9,9 +9,6 @@ from ledgerloom.operators.ordering import drop_edges
 from ledgerloom.session import read_table
 from ledgerloom.sources import delimited as D
 
-MAX_UNION_COLUMNS = 16384
-
-
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "upload_lines")
 
@@ -62,13 +59,10 @@ def append_lines(raw: DataFrame, skip_top: int = 0, skip_bottom: int = 1) -> Dat
     kept = drop_edges(raw, ["file_id"], "line_no", skip_top, skip_bottom)
     dialects = D.detect_dialects(raw).select("file_id", "delimiter")
     heads = D.headers(kept, dialects)
-    union = [r.column_name for r in heads.select(F.explode("names").alias("column_name")).distinct()
-             .orderBy("column_name").limit(MAX_UNION_COLUMNS + 1).collect()]
-    if len(union) > MAX_UNION_COLUMNS:
-        raise ValueError("the appended table would exceed the column limit")
-    union_col = F.array(*[F.lit(c) for c in union]) if union else F.array().cast("array<string>")
-    with_pos = heads.select("file_id", "delimiter", "header_line_no",
-                            F.transform(union_col, lambda c: F.struct(
+    # One row with all headings, added to each file's headings.
+    union = heads.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("union"))
+    with_pos = heads.join(F.broadcast(union)).select("file_id", "delimiter", "header_line_no",
+                            F.transform("union", lambda c: F.struct(
                                 c.alias("column_name"), F.array_position(F.col("names"), c).alias("pos")))
                             .alias("columns"))
     names = raw.groupBy("file_id").agg(F.first("file_name", ignorenulls=True).alias("source_file"))

@@ -33,12 +33,14 @@ def count_outside_quotes(line: Column, delimiter: str) -> Column:
 
 def split_cells(line: Column, delimiter: Column | str) -> Column:
     """Split a line on the delimiter outside double quotes; quoted cells lose their quotes
-    and ``""`` becomes ``"``. Empty cells become NULL."""
+    and ``""`` becomes ``"``. A quote that is never closed runs to the end of the line. Empty
+    cells become NULL."""
     if isinstance(delimiter, str):
         delimiter = F.lit(delimiter)
-    lit_delim = F.regexp_replace(delimiter, "([.^$*+?()\\[\\]{}|\\\\])", "\\\\$1")
-    pattern = F.concat(lit_delim, F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
-    parts = F.split(line, pattern, -1)
+    escaped = F.regexp_replace(delimiter, "([.^$*+?()\\[\\]{}|\\\\])", "\\\\$1")
+    # Read from left to right: each cell follows a delimiter, the first one that is put before the line.
+    cell = F.concat(escaped, F.lit('((?:"[^"]*+(?:"|$)|[^"'), escaped, F.lit("])*+)"))
+    parts = F.regexp_extract_all(F.concat(delimiter, line), cell, F.lit(1))
 
     def unquote(p: Column) -> Column:
         inner = F.regexp_replace(p, '^"|"$', "")
@@ -86,12 +88,16 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
 
 
 def header_names(cells: Column) -> Column:
-    """Heading names: empty ones become ``column_<n>``; a repeated name gets ``.1``, ``.2``."""
+    """Distinct heading names: empty ones become ``column_<n>``; a name already taken gets the
+    first free of ``.1``, ``.2`` and so on."""
     named = F.transform(cells, lambda c, i: F.coalesce(c, F.concat(F.lit("column_"), (i + 1).cast("string"))))
-    return F.transform(named, lambda c, i: F.when(
-        F.size(F.filter(F.slice(named, 1, i), lambda p: p == c)) > 0,
-        F.concat(c, F.lit("."), F.size(F.filter(F.slice(named, 1, i), lambda p: p == c)).cast("string")))
-        .otherwise(c))
+
+    def add(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda k: F.concat_ws(".", name, k))
+        free = F.filter(numbered, lambda n: ~F.array_contains(taken, n))
+        return F.concat(taken, F.array(F.when(F.array_contains(taken, name), F.get(free, F.lit(0))).otherwise(name)))
+
+    return F.aggregate(named, F.array().cast("array<string>"), add)
 
 
 def headers(lines: DataFrame, dialects: DataFrame, header_line: Column | None = None) -> DataFrame:
@@ -129,9 +135,17 @@ def slug(name: Column, limit: int = 48) -> Column:
 
 
 def unique_slugs(files: DataFrame) -> DataFrame:
-    """Append ``_2``, ``_3`` to a slug already taken by a file with a smaller id."""
-    w = Window.partitionBy("_slug").orderBy("file_id")
-    n = F.row_number().over(w)
-    return files.withColumn("_slug", slug(F.col("file_name"))).withColumn(
-        "slug", F.when(n == 1, F.col("_slug")).otherwise(F.concat(F.col("_slug"), F.lit("_"), n.cast("string")))
-    ).drop("_slug")
+    """Append ``_2``, ``_3`` to a slug already taken by a file with a smaller id.
+
+    Of files that want the same name, the one with the smallest id has it and the others try
+    their next number, until all names differ.
+    """
+    same = Window.partitionBy("_slug").orderBy("file_id")
+    wanted = files.withColumn("_slug", slug(F.col("file_name"))).withColumn("_n", F.row_number().over(same))
+    name = F.when(F.col("_n") == 1, F.col("_slug")).otherwise(F.concat_ws("_", "_slug", "_n"))
+    while True:
+        wanted = wanted.withColumn("slug", name).withColumn(
+            "_late", F.row_number().over(Window.partitionBy("slug").orderBy("file_id")) > 1).checkpoint()
+        if wanted.where("_late").isEmpty():
+            return wanted.drop("_slug", "_n", "_late")
+        wanted = wanted.withColumn("_n", F.col("_n") + F.col("_late").cast("int"))

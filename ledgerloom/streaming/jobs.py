@@ -20,11 +20,25 @@ from ledgerloom.plans.uploads import read_lines_as_cells
 from ledgerloom.sources.sinks import job_output_dir, publish_dataset, read_published
 
 
+#: Columns of the streamed tables; a stream needs them before the first file arrives.
+SCHEMAS = {
+    "purchase_register": "source_file string, row_no bigint, invoice_no string, gst_reg_no string, comm_inv_no string, "
+                         "supplier_name string, invoice_date string, taxable_value string, igst string, cgst string, "
+                         "sgst string, remarks string",
+    "gst_return": "source_file string, row_no bigint, gstin_of_supplier string, trade_name string, "
+                  "invoice_number string, invoice_type string, invoice_date string, invoice_value double, "
+                  "place_of_supply string, reverse_charge string, taxable_value double, igst double, cgst double, "
+                  "sgst double, cess double, itc_availability string, filed_at timestamp_ntz",
+    "upload_lines": "file_id bigint, file_name string, line_no int, line string",
+}
+#: Staged lines are kept in this many parts, so that a batch reads only those of its own files.
+FILE_PARTS = 64
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table from ``folder`` (files named ``<name>*.parquet``)
     with the table's declared schema."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -63,30 +77,27 @@ def incremental_gst_reconciliation(spark: SparkSession, folder: str) -> DataFram
 
 
 def ingest_uploads(spark: SparkSession, folder: str, target: str, available_now: bool = True):
-    """Stream raw upload lines into the long cell table, emitting each file once all its lines
-    (1 to the highest line number seen) have arrived."""
+    """Stream raw upload lines into the long cell table.
+
+    Each batch reads the files that it touches anew, from all their lines so far, and notes them
+    in ``written``; :func:`ingested_cells` takes a file's cells from the last batch that wrote it.
+    A batch that runs again after a failure overwrites its own output.
+    """
     lines = stream_table(spark, folder, "upload_lines")
-    staged = os.path.join(target, "staged_lines")
-    cells_dir = os.path.join(target, "cells")
-    emitted_dir = os.path.join(target, "emitted")
+    part = F.pmod(F.xxhash64("file_id"), F.lit(FILE_PARTS)).cast("int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(staged, f"batch={batch_id}"))
-        all_lines = session.read.parquet(staged).drop("batch")
-        touched = batch.select("file_id").distinct()
-        per_file = all_lines.join(touched, "file_id", "left_semi").groupBy("file_id").agg(
-            F.count_distinct("line_no").alias("n"), F.max("line_no").alias("m"))
-        complete = per_file.filter(F.col("n") == F.col("m")).select("file_id")
-        try:
-            done = session.read.parquet(emitted_dir).filter(F.col("batch") != batch_id).select("file_id")
-            complete = complete.join(done, "file_id", "left_anti")
-        except Exception:  # nothing emitted yet
-            pass
-        ready = all_lines.join(complete, "file_id", "left_semi")
-        cells = read_lines_as_cells(ready)
-        cells.write.mode("overwrite").parquet(os.path.join(cells_dir, f"batch={batch_id}"))
-        complete.write.mode("overwrite").parquet(os.path.join(emitted_dir, f"batch={batch_id}"))
+        staged = os.path.join(target, "staged_lines")
+        batch.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(
+            os.path.join(staged, f"batch={batch_id}"))
+        new = session.read.parquet(os.path.join(staged, f"batch={batch_id}"))
+        parts = [r["part"] for r in new.select("part").distinct().collect()]  # FILE_PARTS rows at most
+        so_far = session.read.parquet(staged).where(F.col("part").isin(parts) & (F.col("batch") <= batch_id))
+        touched = new.select("file_id").distinct()
+        whole = so_far.join(touched, "file_id", "left_semi").drop("batch", "part")
+        read_lines_as_cells(whole).write.mode("overwrite").parquet(os.path.join(target, "cells", f"batch={batch_id}"))
+        touched.write.mode("overwrite").parquet(os.path.join(target, "written", f"batch={batch_id}"))
 
     query = (lines.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(target, "checkpoint")))
@@ -94,8 +105,14 @@ def ingest_uploads(spark: SparkSession, folder: str, target: str, available_now:
     return query.start()
 
 
+def ingested_cells(spark: SparkSession, target: str) -> DataFrame:
+    """The cells of every file as its latest batch left them."""
+    latest = spark.read.parquet(os.path.join(target, "written")).groupBy("file_id").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(os.path.join(target, "cells")).join(latest, ["file_id", "batch"]).drop("batch")
+
+
 def streaming_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest everything available and return the cells of all files."""
     target = job_output_dir(spark, "upload_ingest", folder)
-    q = ingest_uploads(spark, folder, target)
-    q.awaitTermination()
-    return spark.read.parquet(os.path.join(target, "cells")).drop("batch")
+    ingest_uploads(spark, folder, target).awaitTermination()
+    return ingested_cells(spark, target)
