@@ -7,7 +7,6 @@ the view, and a NULL verdict is neither met nor breached.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,29 +23,36 @@ class NotReadOnly(ValueError):
     """A saved query that is not a single SELECT or WITH statement."""
 
 
-def _strip_comments(sql: str) -> str:
-    sql = re.sub(r"/\*.*?\*/", " ", sql, flags=re.S)
-    return re.sub(r"--[^\n]*", " ", sql)
+def assert_read_only(spark: SparkSession, sql: str) -> None:
+    """Accept one SELECT or WITH statement; anything else is refused before it runs.
+
+    Spark's own parser reads the statement, so quoted text and comments cannot mislead the check.
+    """
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except Exception as error:
+        raise NotReadOnly(f"not a single readable statement: {error}") from error
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        kinds = node.getClass(), *_ancestors(node.getClass())
+        if any(k.getSimpleName() in ("Command", "ParsedStatement") for k in kinds):
+            raise NotReadOnly("only SELECT or WITH queries may be run")
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    if plan.getClass().getSimpleName() in ("UnresolvedRelation", "UnresolvedInlineTable"):
+        raise NotReadOnly("only SELECT or WITH queries may be run")
 
 
-def assert_read_only(sql: str) -> str:
-    """Accept one SELECT or WITH statement; anything that writes is refused before running."""
-    body = _strip_comments(sql).strip().rstrip(";").strip()
-    if ";" in body:
-        raise NotReadOnly("only one statement may be run")
-    first = body.split(None, 1)[0].upper() if body else ""
-    if first not in ("SELECT", "WITH", "("):
-        raise NotReadOnly("only SELECT or WITH queries may be run")
-    if re.search(r"\b(INSERT|UPDATE|DELETE|MERGE|DROP|CREATE|ALTER|TRUNCATE|REPLACE|CACHE|REFRESH|SET)\b\s",
-                 re.sub(r"'[^']*'", "''", body), flags=re.I) and first != "(":
-        raise NotReadOnly("the query contains a writing statement")
-    return body
+def _ancestors(kind) -> list:
+    """All classes and interfaces above a Java class."""
+    above = [*kind.getInterfaces(), *([kind.getSuperclass()] if kind.getSuperclass() else [])]
+    return above + [k for a in above for k in _ancestors(a)]
 
 
 def run_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run a saved read-only query over the registered working tables."""
-    body = assert_read_only(sql)
-    return spark.sql(body, args) if args else spark.sql(body)
+    assert_read_only(spark, sql)
+    return spark.sql(sql, args) if args else spark.sql(sql)
 
 
 @dataclass

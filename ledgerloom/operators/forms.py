@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerloom.functions.numbers import PLAIN_NUMBER
-from ledgerloom.functions.text import WHITESPACE_CLASS, strip_whitespace
+from ledgerloom.functions.text import WHITESPACE_CLASS, collapse_whitespace, strip_whitespace
 
 JOIN = "\u0001"
 
@@ -39,9 +39,23 @@ def typed_value(c: Column) -> tuple[Column, Column]:
 
 
 def number_text(c: Column) -> Column:
-    """A number as its shortest decimal text: 1250.0 -> '1250', 12.5 -> '12.5'."""
-    return F.when(c.isNull(), None).when((c == F.floor(c)) & (F.abs(c) < 1e15), c.cast("bigint").cast("string")) \
-        .otherwise(c.cast("string"))
+    """A number as its shortest decimal text, never with an exponent: 1250.0 -> '1250', 1.5E7 -> '15000000'."""
+    text = c.cast("double").cast("string")
+    part = lambda i: F.regexp_extract(text, r"^-?([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    digits = F.concat(part(1), F.when(part(2) == "0", F.lit("")).otherwise(part(2)))
+    shift = part(3).try_cast("int")
+    whole = F.rpad(F.substr(digits, F.lit(1), shift + 1), shift + 1, F.lit("0"))
+    rest = F.substr(digits, shift + 2)
+    large = F.when(rest == "", whole).otherwise(F.concat_ws(".", whole, rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(text.contains("E"), F.concat(sign, F.when(shift > 0, large).otherwise(small))).otherwise(
+        F.regexp_replace(text, r"\.0$", ""))
+
+
+def after_first(cells: Column | str) -> Column:
+    """All cells but the first."""
+    return F.slice(cells, 2, F.greatest(F.size(cells) - 1, F.lit(0)))
 
 
 def cells_long(cells: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def map_fields(docs: DataFrame, fields: DataFrame, mapping: list[tuple[str, str]
 # -- logical tables -------------------------------------------------------------
 
 def _is_header_row(cells: Column) -> Column:
-    rest = F.slice(cells, 2, 1 << 20)
+    rest = after_first(cells)
     cleaned = F.transform(rest, lambda x: strip_whitespace(F.coalesce(x, F.lit("")), WHITESPACE_CLASS))
     non_numeric = F.forall(cleaned, lambda x: ~F.regexp_replace(x, ",", "").rlike(PLAIN_NUMBER))
     some_text = F.exists(cleaned, lambda x: x != "")
@@ -129,12 +143,16 @@ def stitch_tables(cells: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rn") == 2, F.col("_hdr") & (F.col("_filled") >= 2))).alias("second_header"))
     order = Window.partitionBy("doc").orderBy("page", "table_idx")
     frags = frags.withColumn("_prev_width", F.lag("width").over(order))
-    header_cells = F.when(F.col("has_header"), F.col("first_cells"))
-    frags = frags.withColumn("_prev_header", F.last(header_cells, ignorenulls=True).over(
+    goes_on = F.coalesce((F.col("width") == F.col("_prev_width")) & (F.col("table_idx") == 0), F.lit(False))
+    # The header of the table that a fragment may continue: that of the last fragment with a header,
+    # or none if a table without one began since.
+    spelling = F.array_join(F.transform("first_cells", lambda x: F.lower(collapse_whitespace(x))), JOIN, "")
+    frags = frags.withColumn("_header", F.when(F.col("has_header"), spelling))
+    known = F.when(F.col("has_header"), F.col("_header")).when(~goes_on, F.lit(""))
+    frags = frags.withColumn("_known", known).withColumn("_table_header", F.last("_known", ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, -1)))
-    continues = (F.col("_prev_width").isNotNull() & (F.col("width") == F.col("_prev_width")) & (
-        (F.col("has_header") & (F.col("first_cells") == F.col("_prev_header")))
-        | (~F.col("has_header") & (F.col("table_idx") == 0))))
+    repeats = (F.col("width") == F.col("_prev_width")) & (F.col("_header") == F.col("_table_header"))
+    continues = F.coalesce(F.when(F.col("has_header"), repeats).otherwise(goes_on), F.lit(False))
     frags = frags.withColumn("table_no", F.sum(F.when(continues, 0).otherwise(1)).over(
         order.rowsBetween(Window.unboundedPreceding, 0)))
     out = rows.join(frags.select("doc", "page", "table_idx", "table_no", "has_header", "second_header", "width"),
@@ -152,11 +170,17 @@ def flatten_table_fields(stitched: DataFrame) -> DataFrame:
     Repeated keys within a document get `` (2)``, `` (3)``.
     """
     table_order = Window.partitionBy("doc", "table_no").orderBy("page", "table_idx", "row_idx")
-    header = stitched.filter("is_header").groupBy("doc", "table_no").agg(
-        F.first("cells", ignorenulls=True).alias("header"))
+    # A heading that wraps into a second row is one heading; repeats on later pages add nothing.
+    rows = F.array_sort(F.collect_list(F.struct("page", "table_idx", "row_idx", "cells")))
+    first = F.filter("rows", lambda r: (r["page"] == F.col("rows")[0]["page"])
+                     & (r["table_idx"] == F.col("rows")[0]["table_idx"]))
+    joined = F.aggregate(first, F.array().cast("array<string>"), lambda done, r: F.zip_with(
+        done, r["cells"], lambda x, y: F.concat_ws(" ", F.nullif(x, F.lit("")), F.nullif(collapse_whitespace(y), F.lit("")))))
+    header = stitched.filter("is_header").groupBy("doc", "table_no").agg(rows.alias("rows")).select(
+        "doc", "table_no", F.transform(joined, lambda h: F.nullif(h, F.lit(""))).alias("header"))
     body = stitched.filter(~F.col("is_header")).join(header, ["doc", "table_no"], "left")
     label = strip_whitespace(F.coalesce(F.element_at("cells", 1), F.lit("")), WHITESPACE_CLASS)
-    rest = F.slice("cells", 2, 1 << 20)
+    rest = after_first("cells")
     valueless = F.forall(rest, lambda x: strip_whitespace(F.coalesce(x, F.lit("")), WHITESPACE_CLASS).isin("", "-"))
     wide = F.col("width") > 2
     body = body.withColumn("_label", label).withColumn("_section_start", wide & valueless)

@@ -22,11 +22,19 @@ def test_matches_reference_sql(spark, sf_dir, duck, job, sql, keys):
     assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df(), keys)
 
 
-def test_writing_queries_are_refused():
-    for sql in ["DROP TABLE x", "SELECT 1; DELETE FROM x", "INSERT INTO x SELECT 1"]:
+def test_writing_queries_are_refused(spark):
+    for sql in ["DROP TABLE x", "SELECT 1; DELETE FROM x", "INSERT INTO x SELECT 1", "SET a = 1", "TABLE x",
+                "FROM x INSERT INTO y SELECT * INSERT INTO z SELECT *", "CACHE TABLE x"]:
         with pytest.raises(CK.NotReadOnly):
-            CK.assert_read_only(sql)
-    assert CK.assert_read_only("-- note\nWITH a AS (SELECT 1) SELECT * FROM a;").startswith("WITH")
+            CK.assert_read_only(spark, sql)
+
+
+@pytest.mark.parametrize("sql, value", [
+    ("SELECT ';' AS v", ";"), ("SELECT '--x' AS v", "--x"), ("SELECT '/*k*/' AS v", "/*k*/"),
+    ("-- note\nWITH a AS (SELECT 'drop table x' AS v) SELECT * FROM a", "drop table x"),
+])
+def test_quoted_text_is_left_alone(spark, sql, value):
+    assert CK.run_query(spark, sql).first().v == value
 
 
 def test_scorecard_from_rule_results(spark):
