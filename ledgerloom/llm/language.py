@@ -120,13 +120,13 @@ def predict(model: tuple, languages: list[str], texts: list[str | None]) -> dict
 def identify_language(docs: DataFrame, examples: DataFrame, per_language: int = 200) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, by a model fitted on ``examples`` (``text``, ``lang``).
 
-    ``per_language`` bounds the sample that is trained on. A null text, or one without a letter,
+    ``per_language`` bounds the sample that is trained on, which leaves out texts of over 3,000 characters. A null text, or one without a letter,
     is ``und`` with score 0; so is every text if there are no examples. Repeated rows get the
     same answer; other columns stay, those called like the new ones are replaced.
     """
     known = examples.where("lang IS NOT NULL AND text IS NOT NULL")
     languages = [r["lang"] for r in known.select("lang").distinct().orderBy("lang").collect()]
-    sample = labelled_sample(known, known, "lang", languages, per_language) if languages else []
+    sample = labelled_sample(known, known, "lang", languages, per_language, most_chars=3_000) if languages else []
     if not len(sample):
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     number = {name: i for i, name in enumerate(languages)}

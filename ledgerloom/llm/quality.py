@@ -9,9 +9,11 @@ learned from these.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.codepoints import slices
 from ledgerloom.llm.training import Adam, fold, labelled_sample, score_texts, sigmoid
 from ledgerloom.session import read_table
 
@@ -78,16 +80,19 @@ def _forward(model: list[np.ndarray], x: np.ndarray, starts: np.ndarray, owner:
     return e, t, g, a, z, z @ out[:-1] + out[-1]
 
 
-def fit(texts: list[str], good: np.ndarray, width: int = 12, steps: int = 300, seed: int = 5) -> list[np.ndarray]:
+def fit(texts: list[str], good: np.ndarray, width: int = 12, steps: int = 150, seed: int = 5) -> list[np.ndarray]:
     """Train embedding, attention and output layers together on whole documents."""
-    x, owner = encode(texts)
+    # Encoded piece by piece: only the features of the whole sample are held at once.
+    pieces = [(begin, *encode(texts[begin:end])) for begin, end in slices(pd.Series(texts))]
+    x = np.concatenate([features for _, features, _ in pieces])
+    owner = np.concatenate([begin + owners for begin, _, owners in pieces])
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     good = np.asarray(good, float)
     random = np.random.default_rng(seed)
     shapes = [(N_FEATURES + 1, width), (width, width), (width, width), (width,), (width + 1,)]
     model = [random.normal(0, 0.4, shape) for shape in shapes]
     embed, value, gate, weigh, out = model
-    adam = Adam(model, 0.02)
+    adam = Adam(model, 0.03)
     for _ in range(steps):
         e, t, g, a, z, y = _forward(model, x, starts, owner)
         dy = (sigmoid(y) - good) / len(good)

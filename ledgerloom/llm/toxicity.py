@@ -10,10 +10,11 @@ document is as toxic as its most toxic passage, so one insult counts in a long t
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.codepoints import Words
+from ledgerloom.llm.codepoints import Words, slices
 from ledgerloom.llm.training import Adam, fold, labelled_sample, score_texts, sigmoid
 from ledgerloom.session import read_table
 
@@ -37,14 +38,19 @@ def fit(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int = 6
     into one number once training is over. Early steps learn from every passage of a document,
     later ones from its most toxic passage.
     """
-    words = Words(texts)
-    passage, owner = _passages(words, PASSAGE_WORDS)
-    grams, places = zip(*[words.grams(n, BUCKETS) for n in ORDERS])
-    gram = np.concatenate([g + k * BUCKETS for k, g in enumerate(grams)]).astype(np.int32)
-    place = passage[np.concatenate(places)].astype(np.int32)
-    order = np.argsort(place, kind="stable")
-    gram, place = gram[order], place[order]
-    first = np.searchsorted(place, np.arange(len(owner) + 1))
+    # Taken piece by piece, as the n-grams are all that training needs.
+    gram, length, owner = [], [], []
+    for begin, end in slices(pd.Series(texts)):
+        words = Words(texts[begin:end])
+        passage, text = _passages(words, PASSAGE_WORDS)
+        grams, places = zip(*[words.grams(n, BUCKETS) for n in ORDERS])
+        place = passage[np.concatenate(places)]
+        found = np.concatenate([(g + k * BUCKETS).astype(np.int32) for k, g in enumerate(grams)])
+        gram.append(found[np.argsort(place, kind="stable")])
+        length.append(np.bincount(place, minlength=len(text)))
+        owner.append(begin + text)
+    gram, owner = np.concatenate(gram), np.concatenate(owner)
+    first = np.append(0, np.cumsum(np.concatenate(length)))
     toxic = np.asarray(toxic, float)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.05, (len(ORDERS) * BUCKETS, dimensions))
@@ -52,21 +58,23 @@ def fit(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int = 6
     adam = Adam([vectors, weights, bias], 0.05)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     for step in range(steps):
-        flat = vectors @ weights
-        total = np.add.reduceat(flat[gram], first[:-1]) if len(owner) else np.zeros(0)
+        flat = (vectors @ weights).astype(np.float32)
+        total = np.add.reduceat(flat[gram], first[:-1])
         score = total / np.maximum(np.diff(first), 1) + bias
         if step < 5:
             chosen = np.arange(len(owner))
-            weight = 1 / np.bincount(owner, minlength=words.n_texts)[owner]
+            weight = 1 / np.bincount(owner, minlength=len(texts))[owner]
         else:
             top = np.maximum.reduceat(score, starts)
             chosen = np.flatnonzero(score >= np.repeat(top, np.diff(np.append(starts, len(owner)))) -
                                     np.where(toxic[owner] > 0, 0.0, 1.0))
-            weight = 1 / np.bincount(owner[chosen], minlength=words.n_texts)[owner[chosen]]
-        error = (sigmoid(score[chosen]) - toxic[owner[chosen]]) * weight / words.n_texts
-        length = first[chosen + 1] - first[chosen]
-        at = np.repeat(first[chosen] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-        push = np.bincount(gram[at], np.repeat(error / length, length), len(vectors))
+            weight = 1 / np.bincount(owner[chosen], minlength=len(texts))[owner[chosen]]
+        error = (sigmoid(score[chosen]) - toxic[owner[chosen]]) * weight / len(texts)
+        push = np.zeros(len(vectors))
+        for part, wrong in zip(np.array_split(chosen, 16), np.array_split(error, 16)):
+            length = first[part + 1] - first[part]
+            at = np.repeat(first[part] - (np.cumsum(length) - length), length) + np.arange(length.sum())
+            push += np.bincount(gram[at], np.repeat(wrong / length, length), len(vectors))
         adam.step([push[:, None] * weights + decay * vectors / len(ORDERS) / 100, push @ vectors, np.array([error.sum()])])
     return {"grams": vectors @ weights, "bias": float(bias[0])}
 
@@ -90,11 +98,11 @@ def score(model: dict, texts: list[str | None]) -> np.ndarray:
 def score_toxicity(docs: DataFrame, examples: DataFrame, labels: DataFrame, per_class: int = 1_500) -> DataFrame:
     """Add ``score`` (0 to 1) to ``docs``, by a model fitted on ``examples`` with ``labels.toxic``.
 
-    ``per_class`` bounds the sample that is trained on. Null and empty texts get the score of
+    ``per_class`` bounds the sample that is trained on, which leaves out texts of over 6,000 characters. Null and empty texts get the score of
     no evidence. Without labelled examples of both classes every score is that of the prior.
     Repeated rows score alike; other columns stay, one called ``score`` is replaced.
     """
-    sample = labelled_sample(examples, labels, "toxic", [0, 1], per_class)
+    sample = labelled_sample(examples, labels, "toxic", [0, 1], per_class, most_chars=6_000)
     model = {"grams": np.zeros(len(ORDERS) * BUCKETS), "bias": -3.0}
     if sample["label"].nunique() == 2:
         model = fit(sample["text"].tolist(), sample["label"].to_numpy())
