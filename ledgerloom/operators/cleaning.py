@@ -90,7 +90,9 @@ def drop_missing_rows(df: DataFrame, columns: Sequence[str]) -> StepResult:
 
 def drop_duplicates(df: DataFrame, columns: Sequence[str] | None = None, keep: str = "first",
                     order: Sequence[str] = ("source_file", "row_no")) -> StepResult:
-    """Keep one row per value of ``columns`` (all columns when empty), the first or last in ``order``.
+    """Keep one row per value of ``columns``, the first or last in ``order``.
+
+    Without ``columns`` all count but the last of ``order``, the row's position in its file.
 
     Implemented as a grouped ``min_by`` / ``max_by`` so the choice is combined
     map-side and a hot key never gathers its rows in one task. NULL equals
@@ -100,7 +102,7 @@ def drop_duplicates(df: DataFrame, columns: Sequence[str] | None = None, keep: s
     if columns and not cols:
         return StepResult(df, absent, skipped=True)
     order = [c for c in order if c in df.columns]
-    keys = cols or [c for c in df.columns if c not in order] or list(df.columns)
+    keys = cols or [c for c in df.columns if c not in order[-1:]] or list(df.columns)
     others = [c for c in df.columns if c not in keys]
     if not others:
         return StepResult(df.select(*keys).distinct(), absent, changes_rows=True)
@@ -161,8 +163,8 @@ def change_case(df: DataFrame, by_column: dict[str, str]) -> StepResult:
 
 def find_replace(df: DataFrame, columns: Sequence[str], find: str, replace: str, regex: bool = False,
                  case_sensitive: bool = True) -> StepResult:
-    if not find or len(find) > 500:
-        raise ValueError("the search text must have 1 to 500 characters")
+    if not find:
+        raise ValueError("the search text must not be empty")
     cols, absent = _split(df, columns)
     fn = regex_replace if regex else literal_replace
     exprs = {c: fn(c, find, replace, case_sensitive=case_sensitive) for c in cols if _is_text(df, c)}

@@ -67,23 +67,19 @@ def forward_fill(df: DataFrame, value: str, is_missing: Column, order: Sequence[
             .drop("_b", "_v", "_in", "_carry"))
 
 
-def exact_quantile_rank(df: DataFrame, column: str, rank: int, probes: int = 64,
-                        collect_limit: int = 200_000) -> float | None:
+def exact_quantile_rank(df: DataFrame, column: str, rank: int, probes: int = 64) -> float | None:
     """The value at 0-based ``rank`` of the non-NULL values of ``column``, exactly.
 
     Approximate quantiles propose split points; one aggregation counts values
     below and at each point; the search continues inside the one interval that
-    holds the rank until it is small enough to fetch. Every pass is a
-    distributed aggregation and nothing unbounded reaches the driver.
+    holds the rank until a split point has it. Every pass is a distributed
+    aggregation that leaves out at least the points themselves, so the search
+    ends, and only counts reach the driver. NaN counts as missing.
     """
-    data = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    for _ in range(12):
-        n = data.count()
-        if n == 0 or rank >= n:
-            return None
-        if n <= collect_limit:
-            values = [r.v for r in data.orderBy("v").offset(rank).limit(1).collect()]
-            return values[0] if values else None
+    data = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    if rank >= data.count():
+        return None
+    while True:
         points = sorted(set(data.approxQuantile("v", [(i + 1) / (probes + 1) for i in range(probes)], 0.001)))
         aggs = []
         for i, t in enumerate(points):
@@ -107,12 +103,11 @@ def exact_quantile_rank(df: DataFrame, column: str, rank: int, probes: int = 64,
             cond = cond & (F.col("v") < F.lit(upper))
         data = data.filter(cond)
         rank -= lower_count
-    return None
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median (mean of the two middle values for an even count)."""
-    n = df.filter(F.col(column).isNotNull()).count()
+    n = df.filter(F.col(column).isNotNull() & ~F.isnan(F.col(column).cast("double"))).count()
     if n == 0:
         return None
     a = exact_quantile_rank(df, column, (n - 1) // 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +106,17 @@ def rename_outputs(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.toDF(*out)
 
 
+BLANK_HEADING = "(blank)"
+
+
+def summable(df: DataFrame, measures: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``measures`` without sums of columns that are not numbers, which are warned about."""
+    kept = [(c, fn) for c, fn in measures if fn != "sum" or _numeric(df, c)]
+    for c, _ in set(measures) - set(kept):
+        warnings.warn(f"{c} is not numeric and has no sum", stacklevel=3)
+    return kept
+
+
 def pivot_values(df: DataFrame, column: str) -> list:
     """Sorted distinct values of the pivot column (a heading-sized collect)."""
     values = [r[0] for r in df.select(column).distinct().collect()]
@@ -119,12 +131,15 @@ def pivot(df: DataFrame, index: Sequence[str], columns: str, measures: Sequence[
     With one measure the headings are the bare values; with several they are
     ``<fn>_of_<col>__<value>``, measure by measure. Only observed index
     combinations appear. ``fill_value`` fills empty cells (a whole number keeps
-    integer columns integer).
+    integer columns integer). A NULL among the values has the heading ``(blank)``.
     """
     index = list(index)
     values = list(values) if values is not None else pivot_values(df, columns)
+    measures = summable(df, measures)
+    if None in values:
+        df = df.withColumn(columns, F.coalesce(F.col(columns).cast("string"), F.lit(BLANK_HEADING)))
+        values = [BLANK_HEADING if v is None else str(v) for v in values]
     if len(values) > PIVOT_WIDTH_WARNING:
-        import warnings
         warnings.warn(f"pivot makes {len(values)} columns per measure", stacklevel=2)
     aggs = [_agg_expr(df, c, fn, order).alias(output_name(c, fn)) for c, fn in measures]
     wide = df.groupBy(*index).pivot(columns, values).agg(*aggs)
@@ -170,7 +185,6 @@ def unpivot(df: DataFrame, id_columns: Sequence[str], value_columns: Sequence[st
 
 CHART_FUNCTIONS = {"sum": "Sum", "count": "Count", "mean": "Average", "min": "Min", "max": "Max"}
 LEGEND_LIMIT = 30
-MEASURE_LIMIT = 6
 
 
 def chart_aggregate(df: DataFrame, axis: str, legend: str | None, measures: Sequence[tuple[str, str]]) -> tuple[DataFrame, dict[str, str], str | None]:
@@ -179,8 +193,7 @@ def chart_aggregate(df: DataFrame, axis: str, legend: str | None, measures: Sequ
     A legend with more than 30 distinct values is dropped (the legend column is
     then NULL). Labels read like ``Sum of amount``.
     """
-    if len(measures) > MEASURE_LIMIT:
-        raise ValueError(f"at most {MEASURE_LIMIT} measures")
+    measures = summable(df, measures)
     if legend is not None:
         n = df.agg(F.count_distinct(legend)).collect()[0][0]
         if n > LEGEND_LIMIT:

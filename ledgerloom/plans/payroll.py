@@ -353,19 +353,19 @@ def upsert_files(spark: SparkSession, delivery: DataFrame, target: str) -> None:
 
     The target is partitioned by ``source_file`` and written with dynamic
     partition overwrite, so a file's partition is swapped as a whole at commit
-    and files not in the delivery are left alone.
+    and files not in the delivery are left alone. Each delivered file also gets
+    one marker row, so that a file of which no row survives replaces its
+    earlier rows too.
     """
-    cleaned = cleaned_payroll(delivery)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        cleaned.write.mode("overwrite").partitionBy("source_file").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    marker = delivery.select("source_file").distinct().withColumn("is_marker", F.lit(True))
+    rows = cleaned_payroll(delivery).withColumn("is_marker", F.lit(False)).unionByName(marker, allowMissingColumns=True)
+    # A file's rows go to one task for each 200,000 of them, which keeps its partition to few files.
+    dealt = rows.repartition("source_file", F.floor(F.coalesce("row_no", F.lit(0)) / 200_000))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(target)
 
 
 def read_cleaned_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.option("basePath", target).parquet(target).select(*COLUMNS)
+    return spark.read.option("basePath", target).parquet(target).where("NOT is_marker").select(*COLUMNS)
 
 
 def upsert_cleaned_payroll(spark: SparkSession, folder: str) -> DataFrame:

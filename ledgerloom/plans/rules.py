@@ -112,6 +112,13 @@ SAVED_TASK = {
         {"kind": "report", "name": "register by file", "sql": REGISTER_REPORT_SQL},
         {"kind": "report", "name": "needs a dropped column", "sql": "SELECT salary_band FROM payroll_sheet"},
         {"kind": "report", "name": "writes", "sql": "DROP TABLE gst_return"},
+        {"kind": "rule", "name": "register has voucher",
+         "sql": "SELECT source_file, row_no, invoice_no AS criteria_result, "
+                "if(invoice_no IS NULL, 'No', 'Yes') AS criteria_met FROM purchase_register"},
+        {"kind": "rule", "name": "large return is for review",
+         "sql": "SELECT source_file, row_no, total_tax AS criteria_result, if(itc_availability = 'Review', 'Yes', 'No') "
+                "AS criteria_met FROM gst_return WHERE invoice_value > 1000000"},
+        {"kind": "rule", "name": "no verdict", "sql": "SELECT emp_id, status AS criteria_result FROM employee_master"},
     ],
 }
 
@@ -121,12 +128,14 @@ def replay_task(spark: SparkSession, folder: str, task: dict = SAVED_TASK) -> tu
 
     A query sees the working tables as they stand at its position; each step
     is ``ok``, ``failed`` or ``skipped`` and a failure does not stop the run.
+    A rule is a query too; those that run and keep to the result contract make
+    up the scorecard.
     """
     names = ["gst_return", "purchase_register", "payroll_sheet", "employee_master"]
     views = {n: read_table(spark, folder, n) for n in names}
     for n, df in views.items():
         df.createOrReplaceTempView(n)
-    status, outputs = [], {}
+    status, outputs, cards = [], {}, []
     for i, step in enumerate(task["steps"], start=1):
         kind, name = step["kind"], step.get("name") or step.get("column")
         try:
@@ -143,15 +152,19 @@ def replay_task(spark: SparkSession, folder: str, task: dict = SAVED_TASK) -> tu
                 df = CK.run_query(spark, step["sql"])
                 outputs[name] = df
                 status.append((i, kind, name, "ok", "", df.count()))
+            elif kind == "rule":
+                result = CK.run_query(spark, step["sql"])
+                problems = CK.validate_result(result).problems
+                if problems:
+                    raise ValueError("; ".join(problems))
+                counts = CK.rule_counts(name, result).first()
+                cards.append(tuple(counts))
+                status.append((i, kind, name, "ok", "", counts["met"] + counts["breached"]))
             else:
                 status.append((i, kind, name, "skipped", f"unknown step kind {kind}", None))
         except Exception as exc:  # a failing step is recorded and the replay goes on
-            status.append((i, kind, name, "failed", str(exc).splitlines()[0][:300], None))
-    card = check_scorecard(spark, folder)
-    outputs["scorecard"] = card
-    n = len(status)
-    for j, r in enumerate(card.collect(), start=1):
-        status.append((n + j, "rule", r.rule, "ok", "", int(r.records)))
+            status.append((i, kind, name, "failed", str(exc), None))
+    outputs["scorecard"] = CK.scorecard(spark.createDataFrame(cards, "rule string, met bigint, breached bigint"))
     frame = spark.createDataFrame(status, "step_no int, kind string, name string, status string, message string, "
                                           "rows bigint")
     return frame, outputs

@@ -51,7 +51,7 @@ def test_column_stats_counts(spark):
 
 def test_ambiguous_day_and_month_first(spark):
     df = spark.createDataFrame([("05-08-2024", 1), ("07-08-2024", 2), ("01-02-2024", 3)], "d string, row_no int")
-    best = PF.best_date_format(PF.date_format_scores(df, "d", order=["row_no"])).collect()[0]
+    best = PF.best_date_format(PF.date_format_scores(df, "d")).collect()[0]
     assert best.ambiguous and best.date_format == "%d-%m-%Y"
 
 

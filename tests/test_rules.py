@@ -59,3 +59,10 @@ def test_replay_isolates_failures(spark, sf_dir):
     status = {r.name: r.status for r in RU.replay_saved_task(spark, sf_dir).collect()}
     assert status["tax by state"] == "ok" and status["needs a dropped column"] == "failed"
     assert status["writes"] == "failed" and status["register has voucher"] == "ok"
+    assert status["large return is for review"] == "ok" and status["no verdict"] == "failed"
+
+
+def test_replayed_rules_see_the_changed_tables(spark, sf_dir):
+    _, outputs = RU.replay_task(spark, sf_dir)
+    card = {r.rule: r for r in outputs["scorecard"].collect()}
+    assert card["large return is for review"].breached == 0 and card["register has voucher"].met > 0
