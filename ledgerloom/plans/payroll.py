@@ -372,7 +372,7 @@ def upsert_cleaned_payroll(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver every payroll file, then deliver them all again, and return the maintained
     cleaned table: the second delivery replaces each file's rows, so nothing doubles."""
     df = payroll(spark, folder)
-    target = os.path.join(job_output_dir(spark, "cleaned_payroll_table", folder), "table")
+    target = os.path.join(job_output_dir(spark, "payroll_by_file", folder), "table")
     upsert_files(spark, df, target)
     upsert_files(spark, df, target)
     return read_cleaned_table(spark, target)

@@ -113,6 +113,6 @@ def ingested_cells(spark: SparkSession, target: str) -> DataFrame:
 
 def streaming_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest everything available and return the cells of all files."""
-    target = job_output_dir(spark, "upload_ingest", folder)
+    target = job_output_dir(spark, "upload_cells", folder)
     ingest_uploads(spark, folder, target).awaitTermination()
     return ingested_cells(spark, target)
