@@ -75,16 +75,22 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
     after = F.regexp_replace(F.substring("t", F.col("s.end") + 1, F.lit(REACH)), r"\S*$", "")
     entity = F.concat_ws(":", "s.kind", F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.value")))
                          .otherwise(F.lower("s.value")))
-    near = found.select(entity.alias("entity"), F.concat_ws(" ", before, after).alias("around")).distinct()
-    pairs = near.select("entity", F.explode(_terms(F.col("around"))).alias("term")).groupBy("entity", "term").agg(
-        F.count("*").alias("n_both")).where(F.col("n_both") >= least_texts)
+    near = found.select(entity.alias("entity"), F.concat_ws(" ", before, after).alias("around"),
+                        text_key(F.col("t")).alias("text_key")).distinct().checkpoint()
+    terms = near.withColumn("term", F.explode(_terms(F.col("around"))))
+    pairs = terms.groupBy("entity", "term").agg(F.count_distinct("around").alias("n_both"))
+    # The texts that hold a word near any entity are some of those that hold it at all, so words
+    # that are common near entities can be left out before the whole corpus is counted.
+    held_near = terms.groupBy("term").agg(F.count_distinct("text_key").alias("n_near"))
+    pairs = pairs.where(F.col("n_both") >= least_texts).join(held_near, "term").where(
+        F.col("n_both") >= least_share * F.col("n_near")).drop("n_near")
     pairs = broadcast_if_small(pairs)
     candidates = broadcast_if_small(pairs.select("term").distinct())
     # Only the candidate words are counted, over every distinct text.
     held = docs.select(text_key(F.col(text)).alias("text_key"), F.explode(_terms(F.col(text))).alias("term"))
     held = held.join(candidates, "term").distinct().checkpoint()
     n_texts = docs.count()
-    n_entity = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    n_entity = near.groupBy("entity").agg(F.count_distinct("around").alias("n_entity"))
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     revealing = (pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term").join(n_entity, "entity")
                  .where((share >= least_share) & (F.log2(share * n_texts / F.col("n_entity")) >= least_bits))
