@@ -12,6 +12,7 @@ chance ``s``: at 0.75 fewer than one linked pair in ten million shares none.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +27,13 @@ from ledgerloom.llm.joins import broadcast_if_small
 from ledgerloom.session import read_table
 
 SHINGLE = 5
-GROUPS = 64
-KEYS, SPARE_KEYS = 12, 32
+GROUPS = 256
+KEYS, SPARE_KEYS = 12, 24
 #: Shingles found among the smallest hashes of this many different documents come last in the order.
 COMMON = 64
 LEAF, BLOCK = 32, 1_024
+#: Partners that each document meets under each of its keys, round by round, before the trees are built.
+PARTNERS = (1, 4)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -91,7 +94,8 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "doc": batch["doc"].iloc[begin:end].to_numpy(), "id": [_digest(p) for p in parts],
                 "n": [len(p) for p in parts],
                 "keys": [p[:SPARE_KEYS] for p in parts],
-                "point": [np.bincount(p % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes() for p in parts]})
+                "point": [zlib.compress(np.bincount(p % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes(), 1)
+                          for p in parts]})
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,6 +106,10 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": [_digest(p) for p in parts], "set": parts})
 
 
+def _vectors(points: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, points)), np.uint32).reshape(-1, GROUPS)
+
+
 def tree_join(points: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different components whose bound allows ``percent`` similarity.
 
@@ -127,17 +135,33 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, component: np.ndarray, perc
     return tuple(np.concatenate(side) if found else np.zeros(0, int) for side in (list(zip(*found)) or ([], [])))
 
 
+def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose points allow ``percent`` similarity."""
+    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in np.array_split(np.arange(len(batch)), len(batch) // 2_000 + 1):
+                part = batch.iloc[rows]
+                if len(part):
+                    shared = np.minimum(_vectors(part["point_a"]), _vectors(part["point_b"])).sum(1)
+                    yield part.loc[(100 + percent) * shared >= percent * part["n"].to_numpy(), ["a", "b"]]
+
+    side = lambda x: points.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"point_{x}"))
+    near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return near.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "point_a", "point_b").mapInPandas(
+        bounded, "a long, b long")
+
+
 def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that reach ``percent`` similarity, from the texts themselves."""
     pairs = pairs.distinct().checkpoint()
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     needed = broadcast_if_small(points.select("id", "doc").join(needed, "id"))
-    sets = texts.join(needed, "doc", "left_semi").mapInPandas(_sets, "id long, set array<long>")
-    sets = sets.dropDuplicates(["id"]).checkpoint()
+    sets = texts.join(needed, "doc", "left_semi").mapInPandas(_sets, "id long, set array<long>").checkpoint()
     sides = [sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab"]
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").checkpoint()
+        100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct().checkpoint()
 
 
 def _file_by_rare_shingles(points: DataFrame) -> DataFrame:
@@ -150,15 +174,38 @@ def _file_by_rare_shingles(points: DataFrame) -> DataFrame:
     return filed.where((F.col("place") <= KEYS) & F.col("held").isNotNull()).select("id", "key").checkpoint()
 
 
-def _still_apart(filed: DataFrame, points: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+def _open_keys(filed: DataFrame, settled: DataFrame) -> DataFrame:
+    """``filed`` with the ``component`` of each set, for keys whose sets are not all connected."""
+    labelled = filed.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    keys = labelled.groupBy("key").agg(F.count("*").alias("held"), F.min("component").alias("low"),
+                                       F.max("component").alias("high"))
+    return labelled.join(keys.where("low < high").select("key", "held"), "key").checkpoint()
+
+
+def _partners(opened: DataFrame, number: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each set with ``number`` chosen sets of its key, if not connected yet.
+
+    A single partner is the smallest id, which is mostly the same for all keys of a group of
+    copies; several are drawn anew for each key.
+    """
+    if number == 1:
+        picks = [F.min_by(F.struct("id", "component"), "id")]
+    else:
+        picks = [F.min_by(F.struct("id", "component"), F.xxhash64("id", "key", F.lit(i))) for i in range(number)]
+    chosen = opened.groupBy("key").agg(*[p.alias(f"p{i}") for i, p in enumerate(picks)]).select(
+        "key", F.array_distinct(F.array(*[f"p{i}" for i in range(number)])).alias("chosen"))
+    pairs = opened.join(chosen, "key").select("id", "component", F.explode("chosen").alias("other")).where(
+        "component <> other.component")
+    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))
+
+
+def _tree_pairs(opened: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) filed together, not yet connected, that the tree cannot rule out.
 
     A key with many sets is cut into blocks, and every two blocks meet in a tree of their own.
     """
-    apart = filed.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    keys = apart.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
-                                    F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = apart.join(keys.where("low < high"), "key").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    apart = opened.withColumn("blocks", F.ceil(F.col("held") / BLOCK).cast("int"))
+    apart = apart.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meeting = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     apart = apart.select("id", "component", meeting.alias("meeting")).checkpoint()
@@ -167,7 +214,7 @@ def _still_apart(filed: DataFrame, points: DataFrame, settled: DataFrame, percen
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("meeting", kind="stable")
         ids, sizes, component = (rows[c].to_numpy(np.int64) for c in ("id", "n", "component"))
-        vectors = np.frombuffer(b"".join(rows["point"]), np.uint32).reshape(-1, GROUPS)
+        vectors = _vectors(rows["point"])
         cuts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
         found = []
         for a, b in zip(np.append(0, cuts), np.append(cuts, len(rows))):
@@ -194,12 +241,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("keys").alias("keys"),
         F.first("point").alias("point")).checkpoint()
     filed = _file_by_rare_shingles(points)
-    # Each set first meets one other of its key, which settles most groups of copies however large.
-    first = filed.groupBy("key").agg(F.min("id").alias("a"))
-    star = filed.join(first, "key").where("id <> a").select("a", F.col("id").alias("b"))
-    links = _verified(star, points, texts, percent)
-    rest = _still_apart(filed, points, connected_components(links), percent)
-    components = connected_components(links.union(_verified(rest, points, texts, percent)))
+    components = points.select("id", F.col("id").alias("component")).where("false")
+    # Groups of copies, however large, settle by a few partners for each set and key. The trees
+    # then look at whatever is still apart, so that no link is lost.
+    for number in (*PARTNERS, None):
+        opened = _open_keys(filed, components)
+        if opened.isEmpty():
+            break
+        pairs = (_possible(_partners(opened, number), points, percent) if number
+                 else _tree_pairs(opened, points, percent))
+        links = _verified(pairs, points, texts, percent)
+        if not links.isEmpty():
+            # What is connected already counts as one link for each set.
+            components = connected_components(links.union(components.select("id", "component")))
     named = points.select("id", "doc").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = named.groupBy("component").agg(F.min("doc").alias("component_id"))
     return described.select("doc", "id", "n").join(
