@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerloom.llm.codepoints import MIX, slices
 from ledgerloom.llm.components import connected_components
@@ -28,9 +27,8 @@ from ledgerloom.session import read_table
 
 SHINGLE = 5
 GROUPS = 256
-KEYS, SPARE_KEYS = 12, 24
-#: Shingles found among the smallest hashes of this many different documents come last in the order.
-COMMON = 64
+#: Smallest shingle hashes under which each document is filed, however many others hold them.
+KEYS = 12
 LEAF, BLOCK = 32, 1_024
 #: Partners that each document meets under each of its keys, round by round, before the trees are built.
 PARTNERS = (1, 4)
@@ -93,7 +91,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "doc": batch["doc"].iloc[begin:end].to_numpy(), "id": [_digest(p) for p in parts],
                 "n": [len(p) for p in parts],
-                "keys": [p[:SPARE_KEYS] for p in parts],
+                "keys": [p[:KEYS] for p in parts],
                 "point": [zlib.compress(np.bincount(p % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes(), 1)
                           for p in parts]})
 
@@ -164,14 +162,11 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, percent: in
         100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct().checkpoint()
 
 
-def _file_by_rare_shingles(points: DataFrame) -> DataFrame:
+def _file_by_smallest_shingles(points: DataFrame) -> DataFrame:
     """``id, key``: the shingles under which each set is filed, if another set is filed there too."""
     filed = points.select("id", F.explode("keys").alias("key"))
-    often = filed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
-    common = F.coalesce(F.col("held") >= COMMON, F.lit(False))
-    filed = filed.join(often, "key", "left").withColumn(
-        "place", F.row_number().over(Window.partitionBy("id").orderBy(common, "key")))
-    return filed.where((F.col("place") <= KEYS) & F.col("held").isNotNull()).select("id", "key").checkpoint()
+    shared = filed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    return filed.join(shared, "key").select("id", "key").checkpoint()
 
 
 def _open_keys(filed: DataFrame, settled: DataFrame) -> DataFrame:
@@ -240,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     points = described.where("n > 0").groupBy("id").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("keys").alias("keys"),
         F.first("point").alias("point")).checkpoint()
-    filed = _file_by_rare_shingles(points)
+    filed = _file_by_smallest_shingles(points)
     components = points.select("id", F.col("id").alias("component")).where("false")
     # Groups of copies, however large, settle by a few partners for each set and key. The trees
     # then look at whatever is still apart, so that no link is lost.

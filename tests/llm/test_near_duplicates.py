@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, tree_join
+from ledgerloom.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, shingles, tree_join
 
 
 def brute_force(rows, percent=75):
@@ -40,6 +40,23 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_copies_with_much_text_of_their_own_join_a_large_group(spark):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(5_000)]
+    base = draw.choices(words, k=120)
+    group = [" ".join(base)]
+    for i in range(100):
+        group.append(" ".join(base[:i] + [f"changed{i}"] + base[i + 1:]))
+    longer = [" ".join(base + draw.choices(words, k=36)) for _ in range(2_000)]
+    hashes, ends = shingles(group[:1] + longer)
+    known, *sets = np.split(hashes, ends[:-1])
+    # Half of the smallest hashes of these copies belong to the text that they add.
+    hard = [text for text, own in zip(longer, sets) if (~np.isin(own[:24], known)).sum() >= 12]
+    assert len(hard) >= 3
+    docs = spark.createDataFrame(list(enumerate(group + hard)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_one_of_each_group_stays(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(1, text, "a"), (2, text.upper(), "b"), (2, text, "b"), (3, None, "c"), (4, "other words", "d")]
