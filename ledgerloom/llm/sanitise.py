@@ -64,10 +64,10 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
                     least_bits: float = 4.0) -> DataFrame:
     """``text_key, terms``: for each distinct text, the words in it that reveal a protected entity.
 
-    A word counts once for each different surrounding in which it stands near the entity, so
-    that copies of a document add nothing. It is revealing if it does so ``least_texts`` times,
-    if at least ``least_share`` of the texts that hold the word hold it near the entity, and if
-    seeing the word makes the entity at least ``2 ** least_bits`` times as likely.
+    A word counts once for each different text in which it stands near the entity, so that
+    exact copies add nothing. It is revealing if ``least_texts`` texts hold it there, if at least
+    ``least_share`` of the texts that hold the word hold it near the entity, and if seeing the
+    word makes the entity at least ``2 ** least_bits`` times as likely.
     """
     found = docs.select(F.col(text).alias("t"), F.explode(personal_spans(F.col(text))).alias("s"))
     before = F.regexp_replace(F.substring("t", F.greatest(F.col("s.start") - REACH, F.lit(0)) + 1,
@@ -78,7 +78,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
     near = found.select(entity.alias("entity"), F.concat_ws(" ", before, after).alias("around"),
                         text_key(F.col("t")).alias("text_key")).distinct().checkpoint()
     terms = near.withColumn("term", F.explode(_terms(F.col("around"))))
-    pairs = terms.groupBy("entity", "term").agg(F.count_distinct("around").alias("n_both"))
+    pairs = terms.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"))
     # The texts that hold a word near any entity are some of those that hold it at all, so words
     # that are common near entities can be left out before the whole corpus is counted.
     held_near = terms.groupBy("term").agg(F.count_distinct("text_key").alias("n_near"))
@@ -90,7 +90,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
     held = docs.select(text_key(F.col(text)).alias("text_key"), F.explode(_terms(F.col(text))).alias("term"))
     held = held.join(candidates, "term").distinct().checkpoint()
     n_texts = docs.count()
-    n_entity = near.groupBy("entity").agg(F.count_distinct("around").alias("n_entity"))
+    n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     revealing = (pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term").join(n_entity, "entity")
                  .where((share >= least_share) & (F.log2(share * n_texts / F.col("n_entity")) >= least_bits))
