@@ -25,6 +25,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 KINDS = ["email", "ip", "card", "phone", "term"]
 NOT_TERM = r"[^\p{L}\p{N}]+"
+#: The first and last character of a piece of text, with the rest of the words that they belong to.
+EDGES = r"(?s)^(?:[\p{L}\p{N}]+|.)|(?:[\p{L}\p{N}]+|.)$"
 #: Characters on either side of an entity that count as its surroundings.
 REACH = 60
 
@@ -57,7 +59,7 @@ def text_key(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.array_distinct(F.split(F.lower(text), NOT_TERM)), lambda w: F.length(w) >= 4)
+    return F.filter(F.array_distinct(F.split(F.lower(text), NOT_TERM)), lambda w: w != "")
 
 
 def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, least_share: float = 0.5,
@@ -70,12 +72,14 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
     word makes the entity at least ``2 ** least_bits`` times as likely.
     """
     found = docs.select(F.col(text).alias("t"), F.explode(personal_spans(F.col(text))).alias("s"))
-    before = F.regexp_replace(F.substring("t", F.greatest(F.col("s.start") - REACH, F.lit(0)) + 1,
-                                          F.least(F.col("s.start"), F.lit(REACH))), r"^\S*", "")
-    after = F.regexp_replace(F.substring("t", F.col("s.end") + 1, F.lit(REACH)), r"\S*$", "")
+    # One character more on each side, or a blank where the text ends, tells which words are cut.
+    before = F.lpad(F.substring("t", F.greatest(F.col("s.start") - REACH, F.lit(1)),
+                                F.least(F.col("s.start") + 1, F.lit(REACH + 2))), REACH + 2, " ")
+    after = F.rpad(F.substring("t", F.col("s.end"), F.lit(REACH + 2)), REACH + 2, " ")
+    around = F.concat_ws(" ", *[F.regexp_replace(side, EDGES, "") for side in (before, after)])
     entity = F.concat_ws(":", "s.kind", F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.value")))
                          .otherwise(F.lower("s.value")))
-    near = found.select(entity.alias("entity"), F.concat_ws(" ", before, after).alias("around"),
+    near = found.select(entity.alias("entity"), around.alias("around"),
                         text_key(F.col("t")).alias("text_key")).distinct().checkpoint()
     terms = near.withColumn("term", F.explode(_terms(F.col("around"))))
     pairs = terms.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"))
