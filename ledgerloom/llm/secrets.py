@@ -4,7 +4,8 @@ Long unbroken strings are candidates. Each gets an inferred encoding (its alphab
 and three tests: chi-squared uniformity over the alphabet, a runs test and a lag-one
 serial-correlation test. Strings that look random are then held against ordinary
 text: the fewer repeated characters a string of its length has, the smaller its
-p-value. A Benjamini-Hochberg threshold per length band, taken over the candidates
+p-value. Hexadecimal strings repeat characters as often as text does, but text of their
+length seldom keeps to the letters A to F. A Benjamini-Hochberg threshold per length band, taken over the candidates
 of the whole corpus, keeps the share of false alarms down.
 """
 
@@ -22,7 +23,8 @@ from ledgerloom.session import read_table
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# An equals sign parts a name from its value, or pads base64 at the end.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 KINDS = ["assign", "access", "hex", "random"]
 
 #: Alphabets in which secrets are written, smallest first.
@@ -36,6 +38,8 @@ ENCODINGS = [
 ]
 #: Chance that two characters of ordinary text are the same.
 TEXT_COINCIDENCE = 0.066
+#: Share of the letters A to F in ordinary text.
+TEXT_HEX = 0.32
 
 
 def normal_cdf(z: Column) -> Column:
@@ -58,11 +62,11 @@ def _total(xs: Column, of: Callable[[Column], Column]) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """``struct<p_random, p_text>`` of a string; null if no encoding fits.
+    """``struct<p_random, p_text, hex>`` of a string; null if no encoding fits.
 
     ``p_random`` combines the three tests by Fisher's method: a small value means that the
     string is not random in its alphabet. ``p_text`` is the chance that ordinary text of
-    that length repeats as few characters.
+    that length repeats as few characters or, for ``hex``, has no letter beyond F.
     """
     letters = F.lit(None).cast("string")
     for _, alphabet in reversed(ENCODINGS):
@@ -101,16 +105,23 @@ def randomness(value: Column) -> Column:
         expected = n * (n - 1) * TEXT_COINCIDENCE
         fewer = (s["squares"] - n - expected) / F.sqrt(2 * expected * (1 - TEXT_COINCIDENCE))
         fisher = -2 * (F.log(_tail(uniform)) + F.log(2 * _tail(F.abs(runs))) + F.log(2 * _tail(F.abs(serial))))
+        hexadecimal = s["k"] == 16
+        p_text = F.when(hexadecimal, F.greatest(F.pow(F.lit(TEXT_HEX), n), F.lit(1e-30))).otherwise(_tail(-fewer))
         return F.struct(_tail((F.pow(F.greatest(fisher, F.lit(0.0)) / 6, F.lit(1 / 3)) - (1 - 2 / 54))
-                              / F.lit((2 / 54) ** 0.5)).alias("p_random"), _tail(-fewer).alias("p_text"))
+                              / F.lit((2 / 54) ** 0.5)).alias("p_random"), p_text.alias("p_text"),
+                        hexadecimal.alias("hex"))
 
     tested = _let(letters, lambda a: _let(numbers(a), lambda s: _let(sums(s), lambda t: _let(statistics(t), tests))))
     return F.when(letters.isNotNull(), tested)
 
 
-def length_band(value: Column) -> Column:
-    """Bands that double in length: 20-39 characters, 40-79, and so on."""
-    return F.floor(F.log2(F.length(value) / 20)).cast("int")
+def length_band(value: Column, hexadecimal: Column) -> Column:
+    """Bands that double in length: 20-39 characters, 40-79, and so on; below 0 for hexadecimal strings.
+
+    These have bands of their own, so that many of them do not ease the threshold of the others.
+    """
+    band = F.floor(F.log2(F.length(value) / 20)).cast("int")
+    return F.when(hexadecimal, -1 - band).otherwise(band)
 
 
 def discovery_thresholds(tested: DataFrame, false_share: float) -> DataFrame:
@@ -138,14 +149,14 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01,
     """
     body = F.coalesce(F.col(text), F.lit(""))
     tested = F.transform(match_spans(body, CANDIDATE, "random"),
-                         lambda s: F.struct(s.alias("span"), randomness(s["value"]).alias("p")))
+                         lambda s: F.struct(s.alias("span"), randomness(F.rtrim(s["value"], F.lit("="))).alias("p")))
     each = docs.select(F.explode(tested).alias("c")).where("c.p IS NOT NULL").select(
-        length_band(F.col("c.span.value")).alias("band"), "c.p.p_text")
+        length_band(F.col("c.span.value"), F.col("c.p.hex")).alias("band"), "c.p.p_text")
     # One row for each doubling of length, however large the corpus.
     least = {r["band"]: r["least_step"] for r in discovery_thresholds(each, false_share).collect()}
 
     def discovered(c: Column) -> Column:
-        band, step = length_band(c["span"]["value"]), F.floor(-10 * F.log10(c["p"]["p_text"]))
+        band, step = length_band(c["span"]["value"], c["p"]["hex"]), F.floor(-10 * F.log10(c["p"]["p_text"]))
         enough = F.lit(False)
         for b, s in least.items():
             enough = enough | ((band == b) & (step >= s))
