@@ -120,7 +120,8 @@ def predict(model: tuple, languages: list[str], texts: list[str | None]) -> dict
 def identify_language(docs: DataFrame, examples: DataFrame, per_language: int = 200) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, by a model fitted on ``examples`` (``text``, ``lang``).
 
-    ``per_language`` bounds the sample that is trained on, which leaves out texts of over 3,000 characters. A null text, or one without a letter,
+    ``per_language`` bounds the sample that is trained on; of texts of over 3,000 characters it
+    holds passages, if shorter ones are too few. A null text, or one without a letter,
     is ``und`` with score 0; so is every text if there are no examples. Repeated rows get the
     same answer; other columns stay, those called like the new ones are replaced.
     """

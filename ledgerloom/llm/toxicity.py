@@ -98,7 +98,8 @@ def score(model: dict, texts: list[str | None]) -> np.ndarray:
 def score_toxicity(docs: DataFrame, examples: DataFrame, labels: DataFrame, per_class: int = 1_500) -> DataFrame:
     """Add ``score`` (0 to 1) to ``docs``, by a model fitted on ``examples`` with ``labels.toxic``.
 
-    ``per_class`` bounds the sample that is trained on, which leaves out texts of over 6,000 characters. Null and empty texts get the score of
+    ``per_class`` bounds the sample that is trained on; of texts of over 6,000 characters it
+    holds passages, if shorter ones are too few. Null and empty texts get the score of
     no evidence. Without labelled examples of both classes every score is that of the prior.
     Repeated rows score alike; other columns stay, one called ``score`` is replaced.
     """

@@ -22,15 +22,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, classes: lis
     """``text`` and ``label`` of up to ``per_class`` documents of each class, in a fixed order.
 
     Only the sample comes to the driver: at most ``len(classes) * per_class * most_chars``
-    characters. Longer documents are not trained on, but they are scored whole.
+    characters. Documents of up to ``most_chars`` characters are taken first. Where a class has too
+    few of them, a passage of that length stands for a longer document, from anywhere in it.
     """
+    long = F.length(text) > most_chars
+    sized = docs.where(F.length(text) > 0).select(key, long.alias("long"))
+    sized = labels.select(key, F.col(label).alias("label")).where(F.col("label").isin(classes)).join(
+        sized, key).distinct().checkpoint()
     chosen = None
     for value in classes:
-        part = (labels.where(F.col(label) == F.lit(value)).select(key, F.col(label).alias("label")).distinct()
-                .orderBy(F.xxhash64(key), key).limit(per_class))
+        part = sized.where(F.col("label") == F.lit(value)).orderBy("long", F.xxhash64(key), key).limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.where(F.length(text).between(1, most_chars)).select(key, F.col(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), key).toPandas()
+    start = F.pmod(F.xxhash64(key), F.length(text) - most_chars + 1).cast("int") + 1
+    passage = F.when(long, F.substring(text, start, F.lit(most_chars))).otherwise(F.col(text))
+    texts = docs.where(F.length(text) > 0).select(key, long.alias("long"), passage.alias("text"))
+    sample = texts.join(F.broadcast(chosen), [key, "long"]).drop("long").toPandas()
     return sample.sort_values([key, "text"]).reset_index(drop=True)
 
 

@@ -60,6 +60,16 @@ def test_language_of_mixed_texts(spark):
     assert found[1].score == pytest.approx(0.75, abs=0.1)
 
 
+def test_languages_with_long_texts_only(spark):
+    draw = random.Random(4)
+    rows = [(i, prose(draw, 900, lang), lang) for i in range(40) for lang in ["aa" if i % 2 else "bb"]]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert min(len(text) for _, text, _ in rows) > 3_000
+    asked = [(1, prose(draw, 20, "aa")), (2, prose(draw, 20, "bb"))]
+    found = {r.doc_id: r.lang_pred for r in identify_language(frame(spark, asked), examples).collect()}
+    assert found == {1: "aa", 2: "bb"}
+
+
 def test_forward_backward_equals_enumeration():
     draw = np.random.default_rng(5)
     emission, transition = draw.normal(size=(1, 4, 2)), draw.normal(size=(2, 2))
