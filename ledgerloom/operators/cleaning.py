@@ -312,9 +312,7 @@ def fill_missing(df: DataFrame, by_column: dict[str, dict], order: Sequence[str]
             exprs[c] = F.coalesce(F.col(c), F.lit(float(stat)))
         elif strategy in ("previous", "next"):
             missing = is_blank(c, text=text)
-            if strategy == "next":
-                raise ValueError("fill 'next' runs over reversed order; use fill_directional with reverse=True")
-            filled = forward_fill(out, c, missing, order)
+            filled = forward_fill(out, c, missing, order, backward=strategy == "next")
             out = filled.withColumn(c, F.when(missing, F.col("_filled")).otherwise(F.col(c))).drop("_filled")
         else:
             raise ValueError(f"unknown fill strategy {strategy!r}")

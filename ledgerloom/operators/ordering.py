@@ -45,23 +45,29 @@ def drop_edges(df: DataFrame, group: Sequence[str], order: str, top: int, bottom
     return inner.select(*cols).unionByName(edge.select(*cols))
 
 
-def forward_fill(df: DataFrame, value: str, is_missing: Column, order: Sequence[str],
-                 width: int = BUCKET_WIDTH, out: str = "_filled") -> DataFrame:
+def forward_fill(df: DataFrame, value: str, is_missing: Column, order: Sequence[str], width: int = BUCKET_WIDTH,
+                 out: str = "_filled", backward: bool = False, within_part: bool = False) -> DataFrame:
     """Carry the last present ``value`` forward through the whole table in ``order``.
 
-    ``order`` is (text partition column, integral position). Rows are filled
-    inside their bucket with a window, and each bucket receives the last
-    present value of all earlier buckets from a small table of per-bucket last
-    values. Rows with equal order values see each other's value.
+    ``order`` is (partition column, integral position). With ``backward``, the next present value is
+    carried back instead; with ``within_part``, none passes from one partition value to another. Rows
+    are filled inside their bucket with a window; each bucket receives what the buckets before it end
+    with, and each partition what the partitions before it end with. Rows with equal order values see
+    each other's value.
     """
     part, pos = order
-    b = df.withColumn("_b", F.floor(F.col(pos) / F.lit(width))).withColumn(
-        "_v", F.when(~is_missing, F.col(value)))
-    w_in = Window.partitionBy(part, "_b").orderBy(pos).rangeBetween(Window.unboundedPreceding, 0)
+    along, latest = (F.desc, F.min_by) if backward else (F.asc, F.max_by)
+    b = df.withColumn("_b", F.floor(F.col(pos) / F.lit(width))).withColumn("_v", F.when(~is_missing, F.col(value)))
+    w_in = Window.partitionBy(part, "_b").orderBy(along(pos)).rangeBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in))
-    lasts = b.groupBy(part, "_b").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(pos))).alias("_last"))
-    w_prev = Window.orderBy(part, "_b").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = b.groupBy(part, "_b").agg(latest("_v", F.when(F.col("_v").isNotNull(), F.col(pos))).alias("_last"))
+    w_prev = Window.partitionBy(part).orderBy(along("_b")).rowsBetween(Window.unboundedPreceding, -1)
     carry = lasts.withColumn("_carry", F.last("_last", ignorenulls=True).over(w_prev)).select(part, "_b", "_carry")
+    if not within_part:
+        ends = lasts.groupBy(part).agg(latest("_last", F.when(F.col("_last").isNotNull(), F.col("_b"))).alias("_end"))
+        w_part = Window.orderBy(along(part)).rowsBetween(Window.unboundedPreceding, -1)
+        before = ends.select(part, F.last("_end", ignorenulls=True).over(w_part).alias("_before"))
+        carry = carry.join(before, part).withColumn("_carry", F.coalesce("_carry", "_before")).drop("_before")
     return (b.join(carry, [part, "_b"], "left")
             .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
             .drop("_b", "_v", "_in", "_carry"))

@@ -9,10 +9,13 @@ owner of the folder to expire.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import checkpoint_dir
 
@@ -25,13 +28,22 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hp = _fs(spark, path)
-    stream = fs.create(hp, True)
+def _replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file beside ``path`` and rename it into place, so that readers see the old or the new text."""
+    written = f"{path}-{uuid.uuid4().hex}"
+    fs, source = _fs(spark, written)
+    stream = fs.create(source, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    jvm = spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(source), target, options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -72,7 +84,7 @@ def publish_dataset(spark: SparkSession, df: DataFrame, target: str,
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)
-    _write_text(spark, os.path.join(target, POINTER), version)
+    _replace_text(spark, os.path.join(target, POINTER), version)
     return target
 
 
@@ -90,3 +102,29 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path)
+
+
+def publish_set(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
+                partition_by: Mapping[str, Sequence[str]] | None = None) -> None:
+    """Write several named tables under ``target`` and make them current together.
+
+    The tables of a new set go to a folder of their own. Only when all are written does one pointer,
+    which lists them with their columns, replace that of the set before. Readers see either set as a
+    whole, and a run that fails changes nothing for them.
+    """
+    version, listed = "set-" + uuid.uuid4().hex, {}
+    for number, (name, df) in enumerate(tables.items(), 1):
+        folder = os.path.join(version, f"{number:02d} {name}")
+        keys = list((partition_by or {}).get(name, ()))
+        df.write.partitionBy(*keys).parquet(os.path.join(target, folder))
+        listed[name] = {"folder": folder, "schema": df.schema.jsonValue()}
+    _replace_text(spark, os.path.join(target, POINTER), json.dumps(listed))
+
+
+def read_set(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The tables of the current set under ``target``, by name, also those without rows."""
+    text = _read_text(spark, os.path.join(target, POINTER))
+    if text is None:
+        raise FileNotFoundError(f"nothing published under {target}")
+    return {name: spark.read.schema(StructType.fromJson(table["schema"])).parquet(os.path.join(target, table["folder"]))
+            for name, table in json.loads(text).items()}

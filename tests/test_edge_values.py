@@ -52,3 +52,15 @@ def test_a_file_that_cleans_to_nothing_replaces_its_rows(spark, sf_dir, tmp_path
     payroll.upsert_files(spark, blank, target)
     left = payroll.read_cleaned_table(spark, target).where(F.col("source_file") == names[0])
     assert left.count() == payroll.cleaned_payroll(blank).count()
+
+
+def test_every_format_that_reads_a_text_is_found(spark):
+    from ledgerloom.functions.dates import DATE_FORMAT_CATALOGUE, date_readings, parse_date
+
+    texts = ["01-02-2025", "31/02/2025", "13/12/2025", "12-13-2025", "05-Aug-24", "05-AUG-1969", "05 May 2024", "05 august 2024",
+             "2025-01-31", "2025/01/31", "08-2024", "Aug-2024", "01-02-69", "01-02-68", "01-02-2025 10:30", "2025-01-02 23:59:59",
+             "2025-01-02 24:00:00", " 01-02-2025", "1-2-2025", "", None, "Septembers", "99", "B", "01-xyz-2024", "01-02-2025\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    each = [parse_date("t", f).alias(f"f{i}") for i, f in enumerate(DATE_FORMAT_CATALOGUE)]
+    for row in df.select(date_readings("t").alias("found"), *each).collect():
+        assert [tuple(r) for r in row["found"]] == [(i, d) for i, d in enumerate(row[1:]) if d is not None]
