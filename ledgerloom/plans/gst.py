@@ -8,8 +8,6 @@ and return rows without a supplier id (trailing rows) are dropped first.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from ledgerloom.operators import reconcile as R
 from ledgerloom.operators.common import require_columns
 from ledgerloom.plans import sqlparts as S
 from ledgerloom.session import read_table
-from ledgerloom.sources.sinks import publish_dataset
+from ledgerloom.sources.sinks import job_output_dir, publish_set, read_set
 
 TAXES = ("IGST", "CGST", "SGST")
 TOLERANCE = 1.0
@@ -64,9 +62,11 @@ def gst_summary(register: DataFrame, gst_return: DataFrame) -> DataFrame:
 
 
 def gst_itc_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of the register-versus-return reconciliation for IGST, CGST and SGST."""
-    register, gst_return = load_ledgers(spark, folder)
-    return gst_summary(register, gst_return)
+    """Summary of the register-versus-return reconciliation for IGST, CGST and SGST.
+
+    Publishes the row sets, the updated return and its status counts with it.
+    """
+    return publish_gst_reconciliation(spark, folder)["summary"]
 
 
 def reconcile_by_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,12 +86,6 @@ def reconcile_by_sum(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gst_row_sets(register: DataFrame, gst_return: DataFrame) -> DataFrame:
-    """Every kept source row per tax with its key's totals and verdict."""
-    left, right, status, pairs = gst_key_status(register, gst_return)
-    return R.annotate_rows(left, right, status, pairs)
-
-
 def reconcile_annotate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept register and return row with its key's IGST totals and status."""
     register, gst_return = load_ledgers(spark, folder)
@@ -113,16 +107,14 @@ def reconcile_by_row(spark: SparkSession, folder: str) -> DataFrame:
     return R.row_match_status(matches)
 
 
-def itc_accepted(register: DataFrame, gst_return: DataFrame) -> DataFrame:
-    """The return's ITC availability rewritten to ACCEPT where the other tax head reconciles."""
-    require_columns(gst_return, RETURN_REQUIRED, "gst_return")
-    left, right, pairs = gst_sides(register, gst_return)
-    totals = R.key_totals(left.drop("a2"), right.drop("a2"), 2)
-    key_ok = totals.select(
-        "match_key",
-        (F.abs(F.col("l0") - F.col("r0")) <= F.lit(TOLERANCE)).alias("igst_ok"),
-        (F.abs(F.col("l1") - F.col("r1")) <= F.lit(TOLERANCE)).alias("cgst_ok"),
-    )
+def itc_accepted(gst_return: DataFrame, status: DataFrame) -> DataFrame:
+    """The return's ITC availability rewritten to ACCEPT where the other tax head reconciles.
+
+    ``status`` tells for each tax and key whether it reconciles (see ``gst_key_status``).
+    """
+    ok = F.col("status") == R.RECONCILED
+    key_ok = status.groupBy("match_key").agg(F.bool_or(ok & (F.col("pair") == "IGST")).alias("igst_ok"),
+                                             F.bool_or(ok & (F.col("pair") == "CGST")).alias("cgst_ok"))
     rows = gst_return.filter(F.col("gstin_of_supplier").isNotNull()).select(
         "source_file", "row_no", R.match_key(RETURN_KEYS).alias("match_key"),
         "igst", "cgst", F.col("itc_availability").alias("old_value"))
@@ -142,13 +134,15 @@ def itc_accepted(register: DataFrame, gst_return: DataFrame) -> DataFrame:
 def itc_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     """Return rows with their old and updated ITC availability."""
     register, gst_return = load_ledgers(spark, folder)
-    return itc_accepted(register, gst_return)
+    return itc_accepted(gst_return, gst_key_status(register, gst_return)[2])
 
 
 def itc_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ITC availability value after acceptance (exact text, NULL not counted)."""
-    register, gst_return = load_ledgers(spark, folder)
-    accepted = itc_accepted(register, gst_return)
+    return status_counts(itc_acceptance(spark, folder))
+
+
+def status_counts(accepted: DataFrame) -> DataFrame:
     return (accepted.filter(F.col("itc_availability").isNotNull())
             .groupBy("itc_availability").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -167,6 +161,8 @@ def build_match_key(spark: SparkSession, folder: str) -> DataFrame:
                            R.match_key(REGISTER_KEYS, DEFAULT_REPLACE_RULES).alias("match_key"))
 
 
+#: How published row sets are laid out in folders.
+ROW_SET_FOLDERS = {"row_sets": ["pair", "side", "status"]}
 LEDGER_PAIRS = [("taxable_value", "taxable_value"), ("igst", "igst"), ("cgst", "cgst"), ("sgst", "sgst")]
 
 
@@ -182,7 +178,7 @@ def reconcile_ledgers_frames(register: DataFrame, gst_return: DataFrame, method:
     right = R.prepare_side(gst_return, "right", RETURN_KEYS, [p.right_column for p in pairs])
     if method == "sum":
         totals = R.key_totals(left, right, len(pairs))
-        status = R.pair_key_status(totals, pairs, tolerance)
+        status = R.pair_key_status(totals, pairs, tolerance).checkpoint()
         return R.summarise_pairs(status, "pair"), R.annotate_rows(left, right, status, pairs)
     if method == "row":
         summaries, rows = None, None
@@ -199,40 +195,39 @@ def reconcile_ledgers_frames(register: DataFrame, gst_return: DataFrame, method:
 
 
 def reconcile_ledgers(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary per amount pair of the generic two-ledger reconciliation (method sum)."""
-    register, gst_return = load_ledgers(spark, folder)
-    summary, _ = reconcile_ledgers_frames(register, gst_return)
-    return summary
+    """Summary per amount pair of the generic two-ledger reconciliation (method sum).
 
+    Publishes every source row with its pair, side and status with it.
+    """
+    summary, rows = reconcile_ledgers_frames(*load_ledgers(spark, folder))
+    target = job_output_dir(spark, "ledger_reconciliation", folder)
+    publish_set(spark, {"summary": summary, "row_sets": rows}, target, ROW_SET_FOLDERS)
+    return read_set(spark, target)["summary"]
 
-def write_gst_reconciliation(register: DataFrame, gst_return: DataFrame, target: str) -> dict[str, str]:
-    """Publish row sets (partitioned by pair, side, status), the summary, the updated return
-    and the status counts under ``target``. Each dataset is replaced atomically."""
-    rows = gst_row_sets(register, gst_return).select(
+
+def write_gst_reconciliation(register: DataFrame, gst_return: DataFrame, target: str) -> None:
+    """Publish the summary, the row sets (partitioned by pair, side, status), the updated return and its
+    status counts under ``target``, as one set. Totals by key are worked out once for all of them."""
+    left, right, status, pairs = gst_key_status(register, gst_return)
+    status = status.checkpoint()
+    rows = R.annotate_rows(left, right, status, pairs).select(
         "pair", "side", "status", "source_file", "row_no", "match_key", "amount")
-    accepted = itc_accepted(register, gst_return)
-    counts = (accepted.filter(F.col("itc_availability").isNotNull())
-              .groupBy("itc_availability").agg(F.count(F.lit(1)).alias("rows")))
-    spark = rows.sparkSession
-    return {
-        "row_sets": publish_dataset(spark, rows, os.path.join(target, "row_sets"),
-                                    partition_by=["pair", "side", "status"]),
-        "summary": publish_dataset(spark, gst_summary(register, gst_return), os.path.join(target, "summary")),
-        "updated_return": publish_dataset(spark, accepted, os.path.join(target, "updated_return")),
-        "status_counts": publish_dataset(spark, counts, os.path.join(target, "status_counts")),
-    }
+    publish_set(rows.sparkSession, {"summary": R.summarise_pairs(status, name="tax"), "row_sets": rows,
+                                    "updated_return": itc_accepted(gst_return, status)}, target, ROW_SET_FOLDERS,
+                lambda written: {"status_counts": status_counts(written["updated_return"])})
 
 
-def write_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the reconciliation datasets to the shared output folder and read the row sets back."""
-    from ledgerloom.sources.sinks import job_output_dir, read_published
-
-    register, gst_return = load_ledgers(spark, folder)
+def publish_gst_reconciliation(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Write the reconciliation to the shared output folder and read it back."""
     target = job_output_dir(spark, "gst_reconciliation", folder)
-    paths = write_gst_reconciliation(register, gst_return, target)
-    back = read_published(spark, paths["row_sets"])
-    return back.select("pair", "side", "status", "source_file", F.col("row_no").cast("bigint"),
-                       "match_key", F.col("amount").cast("double"))
+    write_gst_reconciliation(*load_ledgers(spark, folder), target)
+    return read_set(spark, target)
+
+
+def write_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kept source row per tax, as published with its side and status."""
+    return publish_gst_reconciliation(spark, folder)["row_sets"].select(
+        "pair", "side", "status", "source_file", F.col("row_no").cast("bigint"), "match_key", F.col("amount").cast("double"))
 
 
 # ---------------------------------------------------------------------------

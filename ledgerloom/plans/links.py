@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import columns as XC
 from ledgerloom.operators import relationships as RL
 from ledgerloom.session import read_table
+from ledgerloom.sources.sinks import job_output_dir, publish_set, read_set
 
 ALL_TABLES = ["purchase_register", "gst_return", "upload_lines", "payroll_sheet", "employee_master", "pdf_cells",
               "pdf_lines", "meeting_invitees", "agenda_items", "grid_answers", "meeting_messages", "evaluation_results"]
@@ -54,7 +55,11 @@ def merge_chain_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def merge_chain(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_chain_frames(spark, folder)[1]
+    """The log of the merge steps; publishes the merged table with it."""
+    merged, log = merge_chain_frames(spark, folder)
+    target = job_output_dir(spark, "merged_messages", folder)
+    publish_set(spark, {"merged": merged, "log": log}, target)
+    return read_set(spark, target)["log"]
 
 
 def lookup_column(spark: SparkSession, folder: str) -> DataFrame:

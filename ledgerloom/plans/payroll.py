@@ -348,6 +348,11 @@ def apply_template(spark: SparkSession, folder: str) -> DataFrame:
     return apply_template_frames(payroll(spark, folder))
 
 
+#: The maintained table; file names stay text even where they look like numbers.
+TABLE_SCHEMA = ("row_no long, emp_id string, employee_name string, department string, basic double, bonus double, "
+                "joined_on timestamp, remarks string, is_marker boolean, source_file string")
+
+
 def upsert_files(spark: SparkSession, delivery: DataFrame, target: str) -> None:
     """Merge one delivery into the cleaned table: each delivered file replaces all its earlier rows.
 
@@ -365,7 +370,7 @@ def upsert_files(spark: SparkSession, delivery: DataFrame, target: str) -> None:
 
 
 def read_cleaned_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.option("basePath", target).parquet(target).where("NOT is_marker").select(*COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", target).parquet(target).where("NOT is_marker").select(*COLUMNS)
 
 
 def upsert_cleaned_payroll(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import hashlib
 import json
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -105,26 +105,37 @@ def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> Da
 
 
 def publish_set(spark: SparkSession, tables: Mapping[str, DataFrame], target: str,
-                partition_by: Mapping[str, Sequence[str]] | None = None) -> None:
+                partition_by: Mapping[str, Sequence[str]] | None = None,
+                describe: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]] | None = None) -> None:
     """Write several named tables under ``target`` and make them current together.
 
-    The tables of a new set go to a folder of their own. Only when all are written does one pointer,
-    which lists them with their columns, replace that of the set before. Readers see either set as a
-    whole, and a run that fails changes nothing for them.
+    The tables of a new set go to a folder of their own. ``describe`` may add tables that are made from
+    those written, such as a list of contents. Only when all are written does one pointer, which lists
+    them with their columns, replace that of the set before. Readers see either set as a whole, and a
+    run that fails changes nothing for them.
     """
     version, listed = "set-" + uuid.uuid4().hex, {}
-    for number, (name, df) in enumerate(tables.items(), 1):
-        folder = os.path.join(version, f"{number:02d} {name}")
-        keys = list((partition_by or {}).get(name, ()))
-        df.write.partitionBy(*keys).parquet(os.path.join(target, folder))
-        listed[name] = {"folder": folder, "schema": df.schema.jsonValue()}
+
+    def write(more: Mapping[str, DataFrame]) -> None:
+        for name, df in more.items():
+            folder = os.path.join(version, f"{len(listed) + 1:02d} {name}")
+            df.write.partitionBy(*(partition_by or {}).get(name, ())).parquet(os.path.join(target, folder))
+            listed[name] = {"folder": folder, "schema": df.schema.jsonValue()}
+
+    write(tables)
+    if describe is not None:
+        write(describe(_listed_tables(spark, target, listed)))
     _replace_text(spark, os.path.join(target, POINTER), json.dumps(listed))
 
 
+def _listed_tables(spark: SparkSession, target: str, listed: Mapping[str, dict]) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(StructType.fromJson(table["schema"])).parquet(os.path.join(target, table["folder"]))
+            for name, table in listed.items()}
+
+
 def read_set(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The tables of the current set under ``target``, by name, also those without rows."""
     text = _read_text(spark, os.path.join(target, POINTER))
     if text is None:
         raise FileNotFoundError(f"nothing published under {target}")
-    return {name: spark.read.schema(StructType.fromJson(table["schema"])).parquet(os.path.join(target, table["folder"]))
-            for name, table in json.loads(text).items()}
+    return _listed_tables(spark, target, json.loads(text))
