@@ -80,7 +80,8 @@ def round_number(c, decimals: int = 0, direction: str = "nearest") -> Column:
     """Round to ``decimals`` places: ``nearest`` (half away from zero), ``up`` or ``down``.
 
     The scaled value is first rounded to 9 places so that binary noise such as
-    ``1.235 * 100 = 123.49999999`` does not decide the result.
+    ``1.235 * 100 = 123.49999999`` does not decide the result. Numbers too large to have such places
+    stay as they are.
     """
     if not 0 <= decimals <= 10:
         raise ValueError("decimals must be between 0 and 10")
@@ -95,4 +96,4 @@ def round_number(c, decimals: int = 0, direction: str = "nearest") -> Column:
         rounded = F.signum(scaled) * F.floor(F.abs(scaled) + F.lit(0.5))
     else:
         raise ValueError(f"unknown rounding direction {direction!r}")
-    return rounded.cast("double") / F.lit(scale)
+    return F.when(F.abs(scaled) >= float(2**53), c).otherwise(rounded.cast("double") / F.lit(scale))

@@ -114,12 +114,18 @@ def map_fields(docs: DataFrame, fields: DataFrame, mapping: list[tuple[str, str]
 
 # -- logical tables -------------------------------------------------------------
 
+def _cleaned(cells: Column) -> Column:
+    return F.transform(cells, lambda x: strip_whitespace(F.coalesce(clean_cell(x), F.lit("")), WHITESPACE_CLASS))
+
+
 def _is_header_row(cells: Column) -> Column:
+    """Whether cleaned cells are headings: text but no numbers after the first, in a table wider than two columns."""
     rest = after_first(cells)
-    cleaned = F.transform(rest, lambda x: strip_whitespace(F.coalesce(x, F.lit("")), WHITESPACE_CLASS))
-    non_numeric = F.forall(cleaned, lambda x: ~F.regexp_replace(x, ",", "").rlike(PLAIN_NUMBER))
-    some_text = F.exists(cleaned, lambda x: x != "")
-    return (F.size(cells) > 2) & non_numeric & some_text
+    return (F.size(cells) > 2) & ~F.exists(rest, _is_number) & F.exists(rest, lambda x: x != "")
+
+
+def _is_number(x: Column) -> Column:
+    return F.regexp_replace(x, ",", "").rlike(PLAIN_NUMBER)
 
 
 def stitch_tables(cells: DataFrame) -> DataFrame:
@@ -127,20 +133,21 @@ def stitch_tables(cells: DataFrame) -> DataFrame:
 
     A fragment is one ``(page, table_idx)``. Its first row is a header when the
     table is wider than two columns and the cells after the first are text
-    (not numbers, not all empty); a second such row with two or more filled
-    cells extends the header. A fragment continues the previous table when
+    (not numbers, not all empty); a second such row extends the header if two
+    or more of its cells are filled and the first is no number either. Cells
+    are cleaned before they are judged. A fragment continues the previous table when
     the widths match and it repeats that table's header, or when it has no
     header and is the first table on its page.
     """
     frag_w = Window.partitionBy("doc", "page", "table_idx").orderBy("row_idx")
-    rows = cells.withColumn("_rn", F.row_number().over(frag_w)).withColumn("_hdr", _is_header_row(F.col("cells")))
-    filled = F.size(F.filter("cells", lambda x: strip_whitespace(F.coalesce(x, F.lit("")), WHITESPACE_CLASS) != ""))
-    rows = rows.withColumn("_filled", filled)
+    rows = cells.withColumn("_rn", F.row_number().over(frag_w)).withColumn("_clean", _cleaned(F.col("cells")))
+    rows = rows.withColumn("_hdr", _is_header_row(F.col("_clean")))
+    more = F.col("_hdr") & ~_is_number(F.get("_clean", F.lit(0))) & (F.size(F.filter("_clean", lambda x: x != "")) >= 2)
     frags = rows.groupBy("doc", "page", "table_idx").agg(
         F.max(F.when(F.col("_rn") == 1, F.size("cells"))).alias("width"),
         F.max(F.when(F.col("_rn") == 1, F.col("_hdr"))).alias("has_header"),
         F.first(F.when(F.col("_rn") == 1, F.col("cells")), ignorenulls=True).alias("first_cells"),
-        F.max(F.when(F.col("_rn") == 2, F.col("_hdr") & (F.col("_filled") >= 2))).alias("second_header"))
+        F.max(F.when(F.col("_rn") == 2, more)).alias("second_header"))
     order = Window.partitionBy("doc").orderBy("page", "table_idx")
     frags = frags.withColumn("_prev_width", F.lag("width").over(order))
     goes_on = F.coalesce((F.col("width") == F.col("_prev_width")) & (F.col("table_idx") == 0), F.lit(False))

@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 from ledgerloom.functions.numbers import is_plain_number, plain_number_or_zero
 from ledgerloom.functions.text import clean_key, literal_replace
 from ledgerloom.operators.common import require_columns
+from ledgerloom.operators.ordering import forward_fill
 
 RECONCILED = "MAPPED (Matching)"
 UNRECONCILED = "UNRECONCILED"
@@ -217,6 +218,7 @@ MATCH_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("row_no", T.LongType()),
     T.StructField("match_key", T.StringType()),
+    T.StructField("piece", T.LongType()),
     T.StructField("units", T.LongType()),
     T.StructField("matched_file", T.StringType()),
     T.StructField("matched_row_no", T.LongType()),
@@ -277,8 +279,8 @@ def first_fit_pairs(left_units: np.ndarray, right_units: np.ndarray, tolerance_u
 
 
 def _match_bucket(rows: pd.DataFrame, tolerance_units: int) -> pd.DataFrame:
-    """Match every key found in one bucket of rows (both sides, tagged by ``side``)."""
-    rows = rows.sort_values(["match_key", "side", "source_file", "row_no"], kind="stable").reset_index(drop=True)
+    """Match every piece of a key found in one bucket of rows (both sides, tagged by ``side``)."""
+    rows = rows.sort_values(["match_key", "piece", "side", "source_file", "row_no"], kind="stable").reset_index(drop=True)
     n = len(rows)
     matched_file = np.full(n, None, dtype=object)
     matched_row = np.full(n, -1, dtype=np.int64)
@@ -287,7 +289,8 @@ def _match_bucket(rows: pd.DataFrame, tolerance_units: int) -> pd.DataFrame:
     units = rows["units"].to_numpy(np.int64)
     files = rows["source_file"].to_numpy()
     row_nos = rows["row_no"].to_numpy(np.int64)
-    bounds = np.flatnonzero(keys[1:] != keys[:-1]) + 1 if n else np.array([], dtype=np.int64)
+    pieces = rows["piece"].to_numpy(np.int64)
+    bounds = np.flatnonzero((keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])) + 1 if n else np.array([], dtype=np.int64)
     starts = np.concatenate([[0], bounds]) if n else np.array([], dtype=np.int64)
     ends = np.concatenate([bounds, [n]]) if n else np.array([], dtype=np.int64)
     for a, b in zip(starts.tolist(), ends.tolist()):
@@ -305,7 +308,7 @@ def _match_bucket(rows: pd.DataFrame, tolerance_units: int) -> pd.DataFrame:
         matched_row[li] = row_nos[ri]
         matched_file[ri] = files[li]
         matched_row[ri] = row_nos[li]
-    out = rows[["side", "source_file", "row_no", "match_key", "units"]].copy()
+    out = rows[["side", "source_file", "row_no", "match_key", "piece", "units"]].copy()
     out["matched_file"] = matched_file
     out["matched_row_no"] = pd.array(np.where(matched_row >= 0, matched_row, 0), dtype="Int64")
     out.loc[matched_row < 0, "matched_row_no"] = pd.NA
@@ -313,6 +316,23 @@ def _match_bucket(rows: pd.DataFrame, tolerance_units: int) -> pd.DataFrame:
 
 
 UNIT_SCALE = 1_000_000
+#: Keys with more rows or larger amounts than this are cut into pieces before they are matched.
+WHOLE_KEY_ROWS, WHOLE_KEY_AMOUNT = 20_000, 1_000_000_000_000
+
+
+def cut_keys(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``piece`` to rows with ``match_key`` and ``amount``: rows of different pieces are never within ``tolerance``.
+
+    Amounts are sorted into steps as wide as the tolerance. Where a step of a key is empty, the amounts
+    on either side of it lie too far apart to match, so a new piece begins. ``piece`` is its first step.
+    """
+    step = F.floor(F.col("amount") / F.lit(tolerance).cast(MONEY)).cast("bigint")
+    rows = rows.withColumn("step", step)
+    steps = rows.select("match_key", "step").distinct()
+    before = steps.select("match_key", (F.col("step") + 1).alias("step"), F.lit(True).alias("joined"))
+    steps = steps.join(before, ["match_key", "step"], "left").withColumn("start", F.when(F.col("joined").isNull(), F.col("step")))
+    pieces = forward_fill(steps, "start", F.col("start").isNull(), ["match_key", "step"], out="piece", within_part=True)
+    return rows.join(pieces.select("match_key", "step", "piece"), ["match_key", "step"]).drop("step")
 
 
 def match_rows(left: DataFrame, right: DataFrame, amount: str = "a0", tolerance: float = 1.0) -> DataFrame:
@@ -323,10 +343,12 @@ def match_rows(left: DataFrame, right: DataFrame, amount: str = "a0", tolerance:
     pairing the n-th left row with the n-th right row of the same amount, which
     is a plain equi-join; otherwise keys are hashed into buckets and every
     key of a bucket is matched by :func:`first_fit_pairs` on the executors.
+    Very large keys are first cut into independent pieces (see :func:`cut_keys`),
+    which go to different tasks.
     """
     def units(df: DataFrame) -> DataFrame:
         return df.select("side", "source_file", "row_no", "match_key",
-                         (F.col(amount) * F.lit(UNIT_SCALE)).cast("bigint").alias("units"))
+                         (F.col(amount).cast(MONEY) * F.lit(UNIT_SCALE)).cast("decimal(38,0)").alias("units"))
 
     lu, ru = units(left), units(right)
     if tolerance == 0:
@@ -342,12 +364,22 @@ def match_rows(left: DataFrame, right: DataFrame, amount: str = "a0", tolerance:
             *[ru[c] for c in ru.columns], F.col("lf").alias("matched_file"), F.col("lr").alias("matched_row_no"))
         return left_out.unionByName(right_out)
     tol_units = int(round(tolerance * UNIT_SCALE))
-    # Keys are hashed into buckets so each Python call matches many keys at
-    # once; all rows of one key always share a bucket.
+    rows = lu.unionByName(ru).withColumn("amount", (F.col("units") / F.lit(UNIT_SCALE)).cast(MONEY))
+    large = rows.groupBy("match_key").agg(F.count("*").alias("n"), F.max(F.abs("amount")).alias("most")).where(
+        (F.col("n") > WHOLE_KEY_ROWS) | (F.col("most") >= WHOLE_KEY_AMOUNT)).select("match_key").checkpoint()
+    whole = rows.withColumn("piece", F.lit(0).cast("bigint"))
+    if not large.isEmpty():
+        whole = whole.join(large, "match_key", "left_anti").unionByName(
+            cut_keys(rows.join(large, "match_key", "left_semi"), tolerance))
+    # Units count from the start of the piece, so that they stay small. Rows are hashed into buckets so that
+    # each Python call matches many keys at once; all rows of one piece share a bucket.
+    start = F.col("piece").cast("decimal(38,0)") * F.lit(tol_units)
     n_buckets = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1) * 4
-    rows = lu.unionByName(ru).withColumn("_bucket", F.pmod(F.xxhash64("match_key"), F.lit(n_buckets)))
-    return rows.groupBy("_bucket").applyInPandas(
+    whole = whole.select("side", "source_file", "row_no", "match_key", "piece", (F.col("units") - start).cast("bigint").alias("units"),
+                         F.pmod(F.xxhash64("match_key", "piece"), F.lit(n_buckets)).alias("_bucket"))
+    matched = whole.groupBy("_bucket").applyInPandas(
         lambda pdf: _match_bucket(pdf.drop(columns=["_bucket"]), tol_units), MATCH_SCHEMA)
+    return matched.withColumn("units", (F.col("units") + start).cast("decimal(38,0)")).drop("piece")
 
 
 def row_match_status(matches: DataFrame) -> DataFrame:

@@ -32,3 +32,14 @@ def test_wrapped_headings_are_one_heading(spark):
             ("d", 1, 0, 2, ["pen", "1", "2"])]
     fields = forms.flatten_table_fields(forms.stitch_tables(spark.createDataFrame(rows, CELLS))).collect()
     assert {r.key: r.value_num for r in fields} == {"T1 | pen - Taxable value": 1.0, "T1 | pen - Tax due": 2.0}
+
+
+def test_data_rows_are_not_taken_for_headings(spark):
+    rows = [("d", 1, 0, 0, ["No", "Item", "Colour"]), ("d", 1, 0, 1, ["1", "pen", "blue"]),
+            ("e", 1, 0, 0, ["Item", "Value", "Tax"]), ("e", 1, 0, 1, ["ink", "5", "1"]),
+            ("e", 2, 0, 0, ["pen", "1,250.\n00", "12.\n50"]), ("e", 2, 0, 1, ["cap", "1", "2"])]
+    stitched = forms.stitch_tables(spark.createDataFrame(rows, CELLS))
+    assert {(r.doc, r.page, r.row_idx) for r in stitched.where("is_header").collect()} == {("d", 1, 0), ("e", 1, 0)}
+    assert stitched.where("table_no > 1").isEmpty()
+    fields = {(r.doc, r.key): r.value_text or r.value_num for r in forms.flatten_table_fields(stitched).collect()}
+    assert fields["d", "T1 | 1 - Item"] == "pen" and fields["e", "T1 | pen - Value"] == 1250.0
