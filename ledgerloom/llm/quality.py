@@ -46,9 +46,12 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     n = int(first.sum())
     features = np.zeros((n, N_FEATURES))
     if n:
-        # What stands before the first word of a text goes with the passage before it.
+        # What stands before the first word of a text goes with its first passage. Line breaks between
+        # texts, and texts without words, count for none.
         of_char = np.cumsum(np.bincount(start[first], minlength=len(chars))) - 1
-        inside = of_char >= 0
+        owns = lambda passage: (passage >= 0) & (passage < n) & (owner[first][np.clip(passage, 0, n - 1)] == text)
+        of_char = np.where(owns(of_char), of_char, of_char + 1)
+        inside = owns(of_char) & (chars != 10)
         counts = np.bincount(of_char[inside] * N_CLASSES + kind[inside], minlength=n * N_CLASSES).reshape(n, N_CLASSES)
         total = counts.sum(1)
         features[:, :N_CLASSES] = np.sqrt(counts / total[:, None])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,15 @@ from ledgerloom.session import read_table
 #: How byte-level vocabularies expect text to be split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "largest", "split")
+#: Longer runs of white space are encoded in parts of this length, as the splitter cannot hold them whole.
+LONGEST_BLANK = 4_096
+
+
+def bounded_blanks(text: str) -> list[str]:
+    """``text`` in parts, cut only within very long runs of white space."""
+    cuts = [at for run in re.finditer(rf"\s{{{LONGEST_BLANK + 1},}}", text)
+            for at in range(run.start() + LONGEST_BLANK, run.end(), LONGEST_BLANK)]
+    return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
 
 def attribute(lengths: np.ndarray, ends: np.ndarray, rule: str = "first") -> np.ndarray:
@@ -83,7 +93,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
                     parts = t.split(separator)
                     parts = [p + separator for p in parts[:-1]] + ([parts[-1]] if parts[-1] or len(parts) == 1 else [])
                     ends = np.cumsum([len(p.encode("utf-8", "replace")) for p in parts])
-                    counts = attribute(size[np.array(encoding.encode_ordinary(t), np.int64)], ends, rule)
+                    tokens = [token for part in bounded_blanks(t) for token in encoding.encode_ordinary(part)]
+                    counts = attribute(size[np.array(tokens, np.int64)], ends, rule)
                     stops = np.cumsum([len(p) for p in parts])
                     found.append((k, parts, stops, counts))
                 lengths = [len(f[1]) for f in found]

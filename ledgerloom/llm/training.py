@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +45,24 @@ def score_texts(docs: DataFrame, score: Callable[[list[str | None]], dict[str, n
                 text: str = "text") -> DataFrame:
     """Add the columns of ``schema`` that ``score`` computes from a list of texts.
 
-    Rows stay in their partition. Long batches are scored in slices of about a million
-    characters, so that memory depends on the longest text and not on the batch.
+    Rows stay in their partition, and their other columns pass through as they are. Long batches are
+    scored in slices of about a million characters, so that memory depends on the longest text and not
+    on the batch.
     """
     names = [part.split()[0] for part in schema.split(",")]
     own = [f for f in docs.schema.fields if f.name not in names]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in slices(batch["_scored_text"]):
-                rows = batch.iloc[begin:end]
-                scored = score([t if isinstance(t, str) else None for t in rows["_scored_text"]])
-                yield rows.drop(columns="_scored_text").assign(**scored)
-
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own)
-    return docs.select(*[f"`{f.name}`" for f in own], F.col(text).alias("_scored_text")).mapInPandas(
-        run, f"{types}, {schema}")
+            texts = pd.Series(batch.column(len(own)).to_pylist(), dtype=object)
+            for begin, end in slices(texts):
+                scored = score(texts.iloc[begin:end].tolist())
+                kept = batch.slice(begin, end - begin).columns[:len(own)]
+                yield pa.RecordBatch.from_arrays([*kept, *[pa.array(scored[name]) for name in names]],
+                                                 [*batch.schema.names[:len(own)], *names])
+
+    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in own)
+    return docs.select(*[f"`{f.name}`" for f in own], F.col(text).alias("_scored_text")).mapInArrow(run, types + schema)
 
 
 class Adam:

@@ -81,3 +81,20 @@ def test_forward_backward_equals_enumeration():
             expected[i, s] += weight
     found, pairs = marginals(emission, np.ones((1, 4), bool), transition)
     assert np.allclose(found[0], expected / total) and np.isclose(pairs.sum(), 3)
+
+
+def test_other_columns_pass_unchanged_and_texts_do_not_affect_each_other(spark):
+    draw = random.Random(6)
+    rows = [(i, prose(draw, 60) if i % 2 else " ".join(["BUY!!"] * 60)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(60)], "doc_id long, quality int, toxic int")
+    large, same = 2**60 + 1, "\n\n " + prose(draw, 50)
+    asked = [(large, same, None, [1]), (None, "\n" * 3_000 + " x", 2**62 + 1, None), (large + 1, same, 1, [None]), (1, "", None, None),
+             (2, same, None, []), (3, None, None, None), (4, "   ", None, None), (5, same, None, None)]
+    docs = spark.createDataFrame(asked, "doc_id long, text string, other long, list array<int>").coalesce(1)
+    for scorer in (score_quality, score_toxicity):
+        found = scorer(docs, frame(spark, rows), labels).collect()
+        assert [(r.doc_id, r.text, r.other, r.list) for r in found] == asked
+        assert len({r.score for r in found if r.text == same}) == 1
+        alone = scorer(docs.where("doc_id = 5"), frame(spark, rows), labels).first().score
+        assert alone == pytest.approx(found[-1].score, abs=1e-12)
+        assert scorer(docs.limit(0), frame(spark, rows), labels).count() == 0

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import os
 
 import numpy as np
 import pytest
+import tiktoken
 
 from ledgerloom.llm.mixing import find_exponent, mix_sources
 from ledgerloom.llm.neighbours import search
-from ledgerloom.llm.token_counts import attribute, count_tokens
+from ledgerloom.llm.token_counts import SPLIT, attribute, count_tokens
 
 
 def test_recall_against_brute_force(spark):
@@ -74,3 +76,21 @@ def test_stream_keeps_to_its_budget(spark):
         assert budget - 10 <= part["n_tokens"].sum() <= budget + 1e-6
         assert part.groupby("doc_id").size().max() <= 3
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", "\t", "\r\n", " \n", " "])
+def test_long_white_space_gives_the_same_tokens(spark, blank):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["a" + blank * n + end for n in (2_100, 4_097, 9_001) for end in ("", "b", " b")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with open(vocabulary, encoding="ascii") as file:
+        ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in file if line.strip())}
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    found = {r.doc_id: r.n_tokens for r in count_tokens(docs, vocabulary, separator="\0").collect()}
+    assert found == {i: len(plain.encode_ordinary(t)) for i, t in enumerate(texts)}
+
+
+def test_a_million_blanks_are_counted(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")
+    assert count_tokens(docs, vocabulary).first().n_tokens > 1_000
