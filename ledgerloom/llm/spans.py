@@ -7,9 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Spans are put together in blocks of so many matches, so that long lists are not copied for each match.
+BLOCK = 256
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def match_spans(text: Column, pattern: str | Column, kind: str,
                 keep: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost, non-overlapping matches of ``pattern`` that pass ``keep``.
@@ -21,18 +28,29 @@ def match_spans(text: Column, pattern: str | Column, kind: str,
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
     pieces = F.zip_with(F.split(text, regex, -1), F.regexp_extract_all(text, regex, F.lit(0)),
                         lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    length = lambda piece: piece["gap"] + F.coalesce(F.length(piece["found"]), F.lit(0))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
+        end = state["at"] + length(piece)
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"),
                         piece["found"].alias("value"))
         wanted = piece["found"].isNotNull() if keep is None else piece["found"].isNotNull() & keep(piece["found"])
         return F.struct(end.alias("at"),
                         F.when(wanted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def spans_of(block: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(block, start, step, lambda state: state["spans"])
+
+    def spans_of_all(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(
+            F.aggregate(block, F.element_at(ends, -1), lambda at, piece: at + length(piece)))))
+        return F.flatten(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), spans_of))
+
+    last = lambda p: F.floor((F.size(p) - 1) / BLOCK).cast("int")
+    found = _once(pieces, lambda p: _once(
+        F.transform(F.sequence(F.lit(0), last(p)), lambda b: F.slice(p, b * BLOCK + 1, F.lit(BLOCK))), spans_of_all))
     return F.when(F.regexp_like(text, regex), found).otherwise(F.array().cast(SPAN))
 
 
