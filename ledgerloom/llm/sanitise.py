@@ -93,7 +93,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", least_texts: int = 3, l
     # Only the candidate words are counted, over every distinct text.
     held = docs.select(text_key(F.col(text)).alias("text_key"), F.explode(_terms(F.col(text))).alias("term"))
     held = held.join(candidates, "term").distinct().checkpoint()
-    n_texts = docs.count()
+    n_texts = docs.select(text_key(F.col(text)).alias("text_key")).distinct().count()
     n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
     share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     revealing = (pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term").join(n_entity, "entity")

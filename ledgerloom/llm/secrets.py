@@ -4,8 +4,8 @@ Long unbroken strings are candidates. Each gets an inferred encoding (its alphab
 and three tests: chi-squared uniformity over the alphabet, a runs test and a lag-one
 serial-correlation test. Strings that look random are then held against ordinary
 text: the fewer repeated characters a string of its length has, the smaller its
-p-value. Hexadecimal strings repeat characters as often as text does, but text of their
-length seldom keeps to the letters A to F. A Benjamini-Hochberg threshold per length band, taken over the candidates
+p-value. Hexadecimal strings repeat characters as often as text does, but as many letters
+of text seldom keep to A to F; their digits say nothing. A Benjamini-Hochberg threshold per length band, taken over the candidates
 of the whole corpus, keeps the share of false alarms down.
 """
 
@@ -66,7 +66,7 @@ def randomness(value: Column) -> Column:
 
     ``p_random`` combines the three tests by Fisher's method: a small value means that the
     string is not random in its alphabet. ``p_text`` is the chance that ordinary text of
-    that length repeats as few characters or, for ``hex``, has no letter beyond F.
+    that length repeats as few characters or, for ``hex``, that its letters all come before G.
     """
     letters = F.lit(None).cast("string")
     for _, alphabet in reversed(ENCODINGS):
@@ -106,7 +106,8 @@ def randomness(value: Column) -> Column:
         fewer = (s["squares"] - n - expected) / F.sqrt(2 * expected * (1 - TEXT_COINCIDENCE))
         fisher = -2 * (F.log(_tail(uniform)) + F.log(2 * _tail(F.abs(runs))) + F.log(2 * _tail(F.abs(serial))))
         hexadecimal = s["k"] == 16
-        p_text = F.when(hexadecimal, F.greatest(F.pow(F.lit(TEXT_HEX), n), F.lit(1e-30))).otherwise(_tail(-fewer))
+        lettered = F.length(F.translate(value, "0123456789", "")).cast("double")
+        p_text = F.when(hexadecimal, F.greatest(F.pow(F.lit(TEXT_HEX), lettered), F.lit(1e-30))).otherwise(_tail(-fewer))
         return F.struct(_tail((F.pow(F.greatest(fisher, F.lit(0.0)) / 6, F.lit(1 / 3)) - (1 - 2 / 54))
                               / F.lit((2 / 54) ** 0.5)).alias("p_random"), p_text.alias("p_text"),
                         hexadecimal.alias("hex"))
