@@ -32,7 +32,8 @@ class Words:
     """
 
     def __init__(self, texts: list[str | None]):
-        joined = " " + " \n ".join((t or "").lower().replace("\n", " ") for t in texts) + " "
+        # The dotted capital I alone would become two characters and move all places after it.
+        joined = " " + " \n ".join((t or "").replace("\u0130", "i").lower().replace("\n", " ") for t in texts) + " "
         chars = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
         breaks = np.cumsum(chars == 10)
         blank = (chars < 128) & _SPACE[np.minimum(chars, 127)] | (chars == 160)
@@ -41,6 +42,8 @@ class Words:
         self.start = np.flatnonzero(edge == -1) + 1
         self.end = np.flatnonzero(edge == 1) + 1
         self.text = breaks[self.start]
+        #: Where each text begins in ``chars``.
+        self.origin = np.append(1, np.flatnonzero(chars == 10) + 2)
         self.n_texts = len(texts)
 
     def grams(self, n: int, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.codepoints import slices
 
@@ -41,7 +42,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, classes: lis
     return sample.sort_values([key, "text"]).reset_index(drop=True)
 
 
-def score_texts(docs: DataFrame, score: Callable[[list[str | None]], dict[str, np.ndarray]], schema: str,
+def score_texts(docs: DataFrame, score: Callable[[list[str | None]], dict[str, np.ndarray | pa.Array]], schema: str,
                 text: str = "text") -> DataFrame:
     """Add the columns of ``schema`` that ``score`` computes from a list of texts.
 
@@ -49,7 +50,7 @@ def score_texts(docs: DataFrame, score: Callable[[list[str | None]], dict[str, n
     scored in slices of about a million characters, so that memory depends on the longest text and not
     on the batch.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
     own = [f for f in docs.schema.fields if f.name not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +59,8 @@ def score_texts(docs: DataFrame, score: Callable[[list[str | None]], dict[str, n
             for begin, end in slices(texts):
                 scored = score(texts.iloc[begin:end].tolist())
                 kept = batch.slice(begin, end - begin).columns[:len(own)]
-                yield pa.RecordBatch.from_arrays([*kept, *[pa.array(scored[name]) for name in names]],
-                                                 [*batch.schema.names[:len(own)], *names])
+                new = [c if isinstance(c, pa.Array) else pa.array(c) for c in (scored[name] for name in names)]
+                yield pa.RecordBatch.from_arrays([*kept, *new], [*batch.schema.names[:len(own)], *names])
 
     types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in own)
     return docs.select(*[f"`{f.name}`" for f in own], F.col(text).alias("_scored_text")).mapInArrow(run, types + schema)

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm.language import identify_language, marginals
+from ledgerloom.llm.codepoints import Words
+from ledgerloom.llm.language import _label, identify_language, marginals
 from ledgerloom.llm.quality import score_quality
 from ledgerloom.llm.toxicity import score_toxicity
 
@@ -58,6 +59,10 @@ def test_language_of_mixed_texts(spark):
     found = {r.doc_id: r for r in identify_language(frame(spark, asked), examples).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 9001, 9002, 9003)] == ["bb", "aa", "und", "und", "und", "und"]
     assert found[1].score == pytest.approx(0.75, abs=0.1)
+    runs = found[1].lang_runs
+    assert [r.lang for r in runs] == ["aa", "bb"] and runs[0].start == 0 and runs[1].end == len(found[1].text)
+    assert abs(found[1].text[:runs[1].start].count(" ") - 20) <= 1
+    assert all(not found[i].lang_runs for i in (3, 9001, 9002, 9003)) and len(found[2].lang_runs) == 1
 
 
 def test_languages_with_long_texts_only(spark):
@@ -83,6 +88,22 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(found[0], expected / total) and np.isclose(pairs.sum(), 3)
 
 
+@pytest.mark.parametrize("lengths", [[1, 200, 64, 65, 3], [129]])
+def test_long_texts_equal_one_whole_chain(lengths):
+    draw = np.random.default_rng(6)
+    transition = draw.normal(size=(3, 3))
+    emission = [draw.normal(size=(n, 3)) for n in lengths]
+    found = _label(np.concatenate(emission), np.repeat(np.arange(len(lengths)), lengths), transition)
+    whole = [marginals(e[None], np.ones((1, len(e)), bool), transition, pairs=False)[0][0] for e in emission]
+    assert np.allclose(found, np.concatenate(whole))
+
+
+def test_places_count_characters_of_the_original(spark):
+    words = Words(["\u0130ki  \U0001F600 x", None, "", "ab c"])
+    places = list(zip(words.text, words.start - words.origin[words.text], words.end - words.origin[words.text]))
+    assert [tuple(map(int, p)) for p in places] == [(0, 0, 3), (0, 5, 6), (0, 7, 8), (3, 0, 2), (3, 3, 4)]
+
+
 def test_other_columns_pass_unchanged_and_texts_do_not_affect_each_other(spark):
     draw = random.Random(6)
     rows = [(i, prose(draw, 60) if i % 2 else " ".join(["BUY!!"] * 60)) for i in range(60)]
