@@ -76,8 +76,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", to
     Columns called like the new ones are replaced.
     """
     added = ["n_tokens", "weight", "epoch", "block", "position"]
-    own = docs.select([c for c in docs.columns if c not in added])
-    own = own.withColumns({"n_tokens": estimated_tokens() if tokens is None else tokens, "_source": F.col(source)})
+    # The row is packed, so that none of its columns clashes with those worked out here.
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("_row"),
+                      F.col(key).alias("_key"), F.col(source).alias("_source"),
+                      (estimated_tokens() if tokens is None else tokens).alias("n_tokens"))
     sources = own.groupBy("_source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n")).checkpoint()
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = total if budget is None else budget
@@ -91,7 +93,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", to
         F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("long").alias("blocks")))
     # Blocks are dealt by a hash, so that each holds about as many documents however large the source.
     dealt = own.join(plan, F.col("_source").eqNullSafe(F.col("_s"))).withColumn(
-        "_block", F.pmod(F.xxhash64(F.lit("block"), key), F.col("blocks")))
+        "_block", F.pmod(F.xxhash64(F.lit("block"), "_key"), F.col("blocks")))
     order = F.xxhash64(F.lit("last"), "_block")
     blocks = dealt.groupBy("_s", "_block").agg(F.sum("n_tokens").alias("_tokens"), F.first("left").alias("_left"))
     blocks = blocks.withColumn("_before", F.sum("_tokens").over(
@@ -103,12 +105,12 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", to
     partial = dealt.join(last, F.col("_s").eqNullSafe(F.col("_ls")) & (F.col("_block") == F.col("_lb"))).withColumn(
         "epoch", F.col("whole"))
     # Only the one block of each source in which its budget ends is added up document by document.
-    within = Window.partitionBy("_s", "_block").orderBy(F.xxhash64(F.col("epoch"), F.col(key)), key)
+    within = Window.partitionBy("_s", "_block").orderBy(F.xxhash64("epoch", "_key"), "_key")
     cut = partial.where("NOT _fits").withColumn("_sum", F.sum("n_tokens").over(within)).where("_sum <= _room")
     stream = full.unionByName(partial.where("_fits").select(full.columns)).unionByName(cut.select(full.columns))
     return stream.select(
-        *[c for c in own.columns if c not in ("_source", "n_tokens")], "n_tokens", "weight", "epoch",
-        F.xxhash64("epoch", "_s", "_block").alias("block"), F.xxhash64("epoch", key).alias("position"))
+        "_row.*", "n_tokens", "weight", "epoch",
+        F.xxhash64("epoch", "_s", "_block").alias("block"), F.xxhash64("epoch", "_key").alias("position"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

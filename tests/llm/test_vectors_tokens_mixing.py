@@ -78,6 +78,15 @@ def test_stream_keeps_to_its_budget(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_columns_called_like_the_plan_stay(spark):
+    names = ["blocks", "whole", "left", "_s", "_row", "_key", "_block"]
+    rows = [(i, None if i % 3 else "x" * 40, "ab"[i % 2], *range(i, i + len(names))) for i in range(40)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    stream = mix_sources(docs, most_repeats=1.0)
+    assert stream.columns == [*docs.columns, "n_tokens", "weight", "epoch", "block", "position"]
+    assert {tuple(r)[:len(docs.columns)] for r in stream.collect()} <= set(rows) and stream.count() > 60
+
+
 @pytest.mark.parametrize("blank", [" ", "\n", "\t", "\r\n", " \n", " "])
 def test_long_white_space_gives_the_same_tokens(spark, blank):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
