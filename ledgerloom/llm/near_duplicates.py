@@ -7,13 +7,15 @@ most pairs at once. Pairs whose bound reaches the threshold are verified on the
 
 Points meet in one tree only if they share one of their smallest shingle hashes. For two
 documents of similarity ``s`` each of the ``KEYS`` smallest hashes of both is shared with
-chance ``s``: at 0.75 fewer than one linked pair in ten million shares none.
+chance ``s``: at 0.75 fewer than one linked pair in ten million shares none. Where that is not
+enough, ``exact`` files a document under so many hashes that every linked pair shares one.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -83,7 +85,12 @@ def _digest(hashes: np.ndarray) -> int:
     return int(_mix(total + np.uint64(len(hashes)))[0] >> np.uint64(1))
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _describe(batches: Iterator[pd.DataFrame], percent: int | None = None) -> Iterator[pd.DataFrame]:
+    """Each text's set in short. With ``percent``, any two sets as similar as that share one of their ``keys``."""
+    def n_keys(n: int) -> int:
+        # Similar sets share at least ``percent`` of the larger one, so not all of it lies behind these.
+        return KEYS if percent is None else n - -(-percent * n // 100) + 1
+
     for batch in batches:
         for begin, end in slices(batch["text"]):
             h, ends = shingles([t if isinstance(t, str) else None for t in batch["text"].iloc[begin:end]])
@@ -91,7 +98,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "doc": batch["doc"].iloc[begin:end].to_numpy(), "id": [_digest(p) for p in parts],
                 "n": [len(p) for p in parts],
-                "keys": [p[:KEYS] for p in parts],
+                "keys": [p[:n_keys(len(p))] for p in parts],
                 "point": [zlib.compress(np.bincount(p % GROUPS, minlength=GROUPS).astype(np.uint32).tobytes(), 1)
                           for p in parts]})
 
@@ -222,15 +229,18 @@ def _tree_pairs(opened: DataFrame, points: DataFrame, percent: int) -> DataFrame
         meet, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75,
+                          exact: bool = False) -> DataFrame:
     """``<key>, n_shingles, component_id`` for each row of ``docs``.
 
     Documents link if their shingle sets have a Jaccard similarity of ``percent`` or more;
     ``component_id`` is the smallest key that links lead to. Null, empty and blank texts link with
     nothing. Rows that repeat, or share a key, are returned each. Other columns are left out.
+    With ``exact`` no link can be missed, at the price of a quarter of all shingles being shuffled.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    described = texts.mapInPandas(_describe, "doc long, id long, n int, keys array<long>, point binary").checkpoint()
+    describe = partial(_describe, percent=percent) if exact else _describe
+    described = texts.mapInPandas(describe, "doc long, id long, n int, keys array<long>, point binary").checkpoint()
     # Documents with equal sets are one point, however many they are.
     points = described.where("n > 0").groupBy("id").agg(
         F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("keys").alias("keys"),
@@ -260,11 +270,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document, that of the smallest key, for each group of near copies.
 
-    Documents without words are kept as they are; of rows that repeat a kept key one remains.
+    Documents without words are kept as they are. A null key comes after all others, and
+    different texts that share a key are documents of their own. Of equal rows one remains.
     """
-    groups = near_duplicate_groups(docs, key, text)
-    kept = groups.where((F.col(key) == F.col("component_id"))).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key])
+    # Keys may be null or shared by different texts, so rows are told apart by key and text.
+    row = F.xxhash64(F.col(key), F.col(text), F.col(text).isNull()).alias("_row")
+    groups = near_duplicate_groups(docs.select(row, text), "_row", text).distinct()
+    named = docs.select(row, F.col(key).alias("_key")).distinct().join(groups, "_row")
+    kept = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("_key").isNull(), "_key", "_row")).alias("_first")).select("_first._row")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_packed"), row, F.col(key).alias("_key"))
+    return packed.join(kept, "_row", "left_semi").dropDuplicates(["_row", "_key"]).select("_packed.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

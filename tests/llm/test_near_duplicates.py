@@ -36,8 +36,9 @@ def test_groups_equal_brute_force(spark):
             rows.append((len(rows), " ".join(copy)))
     rows += [(900, None), (901, ""), (902, "  "), (903, "One two"), (904, "one  TWO"), (905, "É x"), (906, "é x"),
              (3, rows[3][1]), (907, "same " * 300), (908, "same " * 900)]
-    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(map(tuple, found.collect())) == brute_force(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for exact in (False, True):
+        assert sorted(map(tuple, near_duplicate_groups(docs, exact=exact).collect())) == brute_force(rows)
 
 
 def test_copies_with_much_text_of_their_own_join_a_large_group(spark):
@@ -65,6 +66,15 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_null_and_shared_keys_lose_no_text(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "a lone text"]
+    rows = [(None, texts[0], 1), (None, texts[1], 2), (7, texts[1], 3), (7, texts[2], 4), (None, None, 5), (None, "", 6), (7, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r._row for r in kept.collect()) == [1, 3, 4, 5, 6, 7]
+
+
 def test_tree_misses_no_pair_within_its_bound():
     draw = np.random.default_rng(1)
     points = np.repeat(draw.poisson(3, (30, 256)), 4, axis=0) + draw.poisson(0.1, (120, 256))
