@@ -16,7 +16,7 @@ NUMERIC_ONLY = ("sum", "mean", "median")
 PIVOT_WIDTH_WARNING = 200
 
 
-def _numeric(df: DataFrame, c: str) -> bool:
+def is_numeric(df: DataFrame, c: str) -> bool:
     t = df.schema[c].dataType.simpleString()
     return t in ("double", "float", "int", "bigint", "smallint", "tinyint") or t.startswith("decimal")
 
@@ -28,7 +28,7 @@ def output_name(column: str, fn: str) -> str:
 def _agg_expr(df: DataFrame, column: str, fn: str, order: Sequence[str]) -> Column:
     c = F.col(column)
     if fn == "sum":
-        return F.coalesce(F.sum(c), F.lit(0)).cast("double") if _numeric(df, column) else None
+        return F.coalesce(F.sum(c), F.lit(0)).cast("double") if is_numeric(df, column) else None
     if fn == "mean":
         return F.avg(c)
     if fn == "min":
@@ -64,7 +64,7 @@ def group_summarise(df: DataFrame, group_by: Sequence[str], aggregations: Sequen
             raise ValueError(f"unknown aggregate {fn!r}")
         if column not in df.columns:
             continue
-        if fn in NUMERIC_ONLY and not _numeric(df, column):
+        if fn in NUMERIC_ONLY and not is_numeric(df, column):
             continue
         name = output_name(column, fn)
         if fn == "median":
@@ -72,7 +72,7 @@ def group_summarise(df: DataFrame, group_by: Sequence[str], aggregations: Sequen
         else:
             plain.append(_agg_expr(df, column, fn, order).alias(name))
     names = [output_name(c, f) for c, f in aggregations
-             if c in df.columns and not (f in NUMERIC_ONLY and not _numeric(df, c))]
+             if c in df.columns and not (f in NUMERIC_ONLY and not is_numeric(df, c))]
     if group_by:
         result = df.groupBy(*group_by).agg(*plain) if plain else df.select(*group_by).distinct()
     else:
@@ -111,7 +111,7 @@ BLANK_HEADING = "(blank)"
 
 def summable(df: DataFrame, measures: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     """``measures`` without sums of columns that are not numbers, which are warned about."""
-    kept = [(c, fn) for c, fn in measures if fn != "sum" or _numeric(df, c)]
+    kept = [(c, fn) for c, fn in measures if fn != "sum" or is_numeric(df, c)]
     for c, _ in set(measures) - set(kept):
         warnings.warn(f"{c} is not numeric and has no sum", stacklevel=3)
     return kept

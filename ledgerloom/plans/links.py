@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import columns as XC
 from ledgerloom.operators import relationships as RL
+from ledgerloom.plans.releases import release_tables
 from ledgerloom.session import read_table
 from ledgerloom.sources.sinks import job_output_dir, publish_set, read_set
 
@@ -136,12 +137,14 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    """Which candidate links are enforced before the working tables are published, and why."""
+    """Publish the working tables behind a check of their links; returns which are enforced, and why.
+
+    No link is required here: those that do not hold are published as not enforced.
+    """
     links = DECLARED_LINKS + [MANAGER_LINK]
-    verdicts = {(r.child, r.parent): r.verdict for r in _checks(spark, folder, links).collect()}
-    rows = [(link.child, link.parent, verdicts[(link.child, link.parent)], ok, reason)
-            for link, ok, reason in RL.enforceable(links, verdicts)]
-    return spark.createDataFrame(rows, "child string, parent string, verdict string, enforced boolean, reason string")
+    tables = load(spark, folder, sorted({t for link in links for t in (link.child_table, link.parent_table)}))
+    found = release_tables(spark, tables, links, job_output_dir(spark, "working_tables", folder), required=[])
+    return found.select("child", "parent", "verdict", "enforced", "reason")
 
 
 def linked_table_query(spark: SparkSession, folder: str) -> DataFrame:

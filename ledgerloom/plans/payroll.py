@@ -19,7 +19,7 @@ from ledgerloom.operators.ordering import forward_fill
 from ledgerloom.plans import recipes
 from ledgerloom.plans import sqlparts as S
 from ledgerloom.session import read_table
-from ledgerloom.sources.sinks import job_output_dir, publish_dataset, read_published
+from ledgerloom.sources.sinks import job_output_dir, publish_dataset, publish_set, read_published, read_set
 
 ORDER = ("source_file", "row_no")
 COLUMNS = ["source_file", "row_no", "emp_id", "employee_name", "department", "basic", "bonus", "joined_on",
@@ -152,6 +152,23 @@ def rename_and_delete_columns(spark: SparkSession, folder: str) -> DataFrame:
     return C.delete_columns(df, ["remarks", "joined_on"]).frame
 
 
+#: What the payroll recipe goes on with for the pay of each department, one row for each component.
+DEPARTMENT_PAY_STEPS = [
+    {"action": "group_summarise", "params": {
+        "group_by": ["department"], "output_names": {"sum_of_basic": "basic", "sum_of_bonus": "bonus"},
+        "measures": [{"column": "basic", "function": "sum"}, {"column": "bonus", "function": "sum"}]}},
+    {"action": "unpivot", "params": {"id_columns": ["department"], "variable_name": "component", "value_name": "paid"}},
+    {"action": "round_numbers", "params": {"columns": ["paid"], "decimals": 2}},
+]
+
+
+def department_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic pay and bonuses of each department, by one recipe that cleans, sums up and unpivots."""
+    df, steps = payroll(spark, folder), PAYROLL_RECIPE + DEPARTMENT_PAY_STEPS
+    recipes.require_fit(df, steps)
+    return recipes.apply_recipe(df, steps)
+
+
 def cleaned_payroll(df: DataFrame) -> DataFrame:
     return recipes.apply_recipe(df, PAYROLL_RECIPE).select(*COLUMNS)
 
@@ -167,7 +184,11 @@ def quarantine(df: DataFrame) -> DataFrame:
 
 
 def publish_clean_payroll(spark: SparkSession, df: DataFrame, target: str) -> dict[str, str]:
-    """Write the cleaned table, the per-step log and the quarantined rows under ``target``."""
+    """Write the cleaned table, the per-step log and the quarantined rows under ``target``.
+
+    A table that lacks a column of the recipe is refused before anything is written.
+    """
+    recipes.require_fit(df, PAYROLL_RECIPE)
     cleaned, log = recipes.apply_recipe_with_audit(df, PAYROLL_RECIPE)
     return {
         "cleaned": publish_dataset(spark, cleaned.select(*COLUMNS), os.path.join(target, "cleaned")),
@@ -298,6 +319,13 @@ FROM typed GROUP BY source_file, emp_id, employee_name, dept, basic, bonus, join
 # Templates and re-deliveries
 # ---------------------------------------------------------------------------
 
+DEPARTMENT_PAY_SQL = f"""
+WITH cleaned AS ({CLEAN_PAYROLL_SQL}),
+     paid AS (SELECT department, coalesce(sum(basic), 0) AS basic, coalesce(sum(bonus), 0) AS bonus FROM cleaned GROUP BY department)
+SELECT department, 'basic' AS component, round(basic, 2) AS paid FROM paid
+UNION ALL SELECT department, 'bonus', round(bonus, 2) FROM paid
+"""
+
 # A cleaning template: recipes keyed by file stem, plus the derived summary rebuilt on the cleaned parent.
 PAYROLL_TEMPLATE = {
     "recipes": {"salary": PAYROLL_RECIPE},
@@ -344,8 +372,16 @@ def apply_template_frames(df: DataFrame, template: dict = PAYROLL_TEMPLATE) -> D
 
 
 def apply_template(spark: SparkSession, folder: str) -> DataFrame:
-    """A month's payroll files cleaned by the template, with the per-department summary rebuilt."""
-    return apply_template_frames(payroll(spark, folder))
+    """A month's payroll files cleaned by the template, with the per-department summary rebuilt.
+
+    The summary is published together with the template's entries for which no file came.
+    """
+    df = payroll(spark, folder)
+    missing = unmatched_template_entries(df.select("source_file").distinct(), list(PAYROLL_TEMPLATE["recipes"]))
+    target = job_output_dir(spark, "payroll_template", folder)
+    publish_set(spark, {"summary": apply_template_frames(df),
+                        "missing files": spark.createDataFrame([(m,) for m in missing], "template_entry string")}, target)
+    return read_set(spark, target)["summary"]
 
 
 #: The maintained table; file names stay text even where they look like numbers.

@@ -28,6 +28,7 @@ ORACLE_CASES = [
     (P.set_column_types, P.SET_COLUMN_TYPES_SQL, None),
     (P.rename_and_delete_columns, P.RENAME_AND_DELETE_SQL, None),
     (P.clean_payroll_upload, P.CLEAN_PAYROLL_SQL, None),
+    (P.department_pay, P.DEPARTMENT_PAY_SQL, ["department", "component"]),
 ]
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerloom.operators.relationships import alike, column_subjects
-from ledgerloom.plans.recipes import build_recipe
+from ledgerloom.plans.payroll import AUDIT_RECIPE, PAYROLL_RECIPE
+from ledgerloom.plans.recipes import RecipeRefused, apply_recipe, apply_recipe_with_audit, build_recipe, recipe_problems, require_fit
 
 
 def step(action, **params):
@@ -33,3 +37,41 @@ def test_column_subjects():
 def test_alike():
     assert alike({"emp"}, {"employee"}) and alike({"a"}, {"a"})
     assert not alike({"em"}, {"employee"}) and not alike({"dept"}, {"employee"})
+
+
+SALES = "source_file string, row_no long, region string, product string, amount double, note string"
+
+
+def test_reshapes_run_inside_recipes(spark):
+    rows = [("f", 1, "N", "pen", 2.0, "a"), ("f", 2, "N", "pen", 3.0, None), ("f", 3, "S", "ink", 5.0, "b"), ("f", 4, None, None, None, None)]
+    df = spark.createDataFrame(rows, SALES)
+    total = [{"column": "amount", "function": "sum"}]
+    wide = apply_recipe(df, [step("drop_missing_rows", columns=["region"]),
+                             step("pivot", index=["region"], columns="product", measures=total, fill_value=0)])
+    assert wide.columns == ["region", "ink", "pen"] and sorted(map(tuple, wide.collect())) == [("N", 0.0, 5.0), ("S", 5.0, 0.0)]
+    steps = [step("group_summarise", group_by=["region"], measures=[*total, {"column": "note", "function": "mean"}]),
+             step("unpivot", id_columns=["region"]), step("unpivot", id_columns=["a"], value_columns=["b"])]
+    long, log = apply_recipe_with_audit(df, steps)
+    assert {tuple(r) for r in long.collect()} == {
+        ("N", "sum_of_amount", 5.0), ("S", "sum_of_amount", 5.0), (None, "sum_of_amount", 0.0)}
+    assert [(r.status, r.rows_after) for r in log] == [("warned", 3), ("applied", 3), ("skipped", 3)]
+
+
+def test_problems_are_named_before_any_row_is_read(spark):
+    df = spark.createDataFrame([], SALES).withColumn("amount", F.raise_error(F.lit("read")).cast("double"))
+    total = [{"column": "amount", "function": "sum"}]
+    steps = [step("delete_columns", columns=["note", "price"]), step("sort"), step("skip_rows", upper=1),
+             step("group_summarise", group_by=["region", "note"], measures=total), step("round_numbers", columns=["amount"]),
+             step("pivot", index=["region"], columns="sum_of_amount", measures=[{"column": "region", "function": "count"}]),
+             step("round_numbers", columns=["unknown until the rows are read"]), step("shuffle")]
+    found = recipe_problems(df, steps)
+    assert [p.split(" (")[0] for p in found] == ["step 1", "step 2", "step 3", "step 4", "step 5", "step 8"]
+    assert "'price'" in found[0] and "upper" in found[2] and "'note'" in found[3] and "'amount'" in found[4]
+    with pytest.raises(RecipeRefused, match="'price'.*'amount'"):
+        require_fit(df, steps)
+
+
+def test_saved_recipes_fit_their_table(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/payroll_sheet.parquet")
+    assert recipe_problems(df, PAYROLL_RECIPE) == []
+    assert recipe_problems(df, AUDIT_RECIPE) == ["step 6 (delete_columns): no column 'salary_band'"]
