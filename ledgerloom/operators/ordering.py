@@ -121,25 +121,39 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return None if a is None or b is None else (a + b) / 2.0
 
 
+#: Slices of values for each doubling, when medians are looked for.
+SLICES = 4_096
+
+
+def value_slice(column: str) -> Column:
+    """A number that never falls as the value rises: the place of its logarithm, mirrored below zero."""
+    v = F.col(column).cast("double")
+    height = F.floor(F.least(F.log2(F.abs(v)), F.lit(1_025.0)) * SLICES) + 1_100 * SLICES
+    return F.when(F.isnan(v), 2_200 * SLICES).when(v == 0, 0).when(v < 0, -height).otherwise(height)
+
+
 def grouped_exact_median(df: DataFrame, group: Sequence[str], column: str, out: str) -> DataFrame:
-    """Exact median per group from value counts.
+    """Exact median per group from value counts; NaN counts as the largest value.
 
-    Repeated values are first combined with a partial aggregation, so a group
-    is ranked over its distinct values only.
+    Values are counted by slices first, and only the one or two slices that hold the middle of a group are
+    ranked value by value. So the work on a group spreads over many tasks, however large the group is.
     """
-    group = list(group)
-    vc = df.filter(F.col(column).isNotNull()).groupBy(*group, F.col(column).alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    vc = vc.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
-    k1 = F.floor((F.col("_n") - 1) / 2)
-    k2 = F.floor(F.col("_n") / 2)
-    start = F.col("_cum") - F.col("_c")
-    hit1 = (start <= k1) & (k1 < F.col("_cum"))
-    hit2 = (start <= k2) & (k2 < F.col("_cum"))
-    res = vc.groupBy(*group).agg(
-        ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2).cast("double").alias(out))
-    return res
+    counts = df.filter(F.col(column).isNotNull()).groupBy(
+        F.struct(*group).alias("_g"), F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_slice", value_slice("_v"))
+    whole = Window.partitionBy("_g")
+    slices = counts.groupBy("_g", "_slice").agg(F.sum("_c").alias("_s")).select(
+        "_g", "_slice", (F.sum("_s").over(whole.orderBy("_slice")) - F.col("_s")).alias("_before"), "_s",
+        F.sum("_s").over(whole).alias("_n"))
+    first, second = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    middle = slices.where((F.col("_before") <= second) & (first < F.col("_before") + F.col("_s"))).drop("_s")
+    ranked = counts.join(middle, ["_g", "_slice"]).withColumn(
+        "_end", F.col("_before") + F.sum("_c").over(Window.partitionBy("_g", "_slice").orderBy("_v")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    return ranked.groupBy("_g").agg(((at(first) + at(second)) / 2).cast("double").alias(out)).select("_g.*", out)
 
 
 def first_k_by(df: DataFrame, group: Sequence[str], value: str, pos: str, k: int, spread: int = 64,
