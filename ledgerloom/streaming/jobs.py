@@ -36,12 +36,12 @@ FILE_PARTS = 64
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table from ``folder`` (files named ``<name>*.parquet``)
-    with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet data of one table from ``folder`` with the table's declared schema: every
+    ``<name>*.parquet``, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def incremental_gst_summary(spark: SparkSession, folder: str, target: str, available_now: bool = True):
