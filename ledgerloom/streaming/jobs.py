@@ -77,11 +77,12 @@ def incremental_gst_reconciliation(spark: SparkSession, folder: str) -> DataFram
 
 
 def ingest_uploads(spark: SparkSession, folder: str, target: str, available_now: bool = True):
-    """Stream raw upload lines into the long cell table.
+    """Stream raw upload lines into the long cell table, each file once all its lines are there.
 
-    Each batch reads the files that it touches anew, from all their lines so far, and notes them
-    in ``written``; :func:`ingested_cells` takes a file's cells from the last batch that wrote it.
-    A batch that runs again after a failure overwrites its own output.
+    Each batch reads the files that it completes or changes anew, from all their lines so far, and notes
+    them in ``written``; :func:`ingested_cells` takes a file's cells from the last batch that wrote it.
+    A file with a gap in its line numbers waits for the missing lines. A batch that runs again after a
+    failure overwrites its own output.
     """
     lines = stream_table(spark, folder, "upload_lines")
     part = F.pmod(F.xxhash64("file_id"), F.lit(FILE_PARTS)).cast("int")
@@ -91,13 +92,18 @@ def ingest_uploads(spark: SparkSession, folder: str, target: str, available_now:
         staged = os.path.join(target, "staged_lines")
         batch.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(
             os.path.join(staged, f"batch={batch_id}"))
-        new = session.read.parquet(os.path.join(staged, f"batch={batch_id}"))
+        all_lines = session.read.schema(f"{SCHEMAS['upload_lines']}, batch bigint, part int").parquet(staged)
+        new = all_lines.where(F.col("batch") == batch_id)
         parts = [r["part"] for r in new.select("part").distinct().collect()]  # FILE_PARTS rows at most
-        so_far = session.read.parquet(staged).where(F.col("part").isin(parts) & (F.col("batch") <= batch_id))
-        touched = new.select("file_id").distinct()
-        whole = so_far.join(touched, "file_id", "left_semi").drop("batch", "part")
-        read_lines_as_cells(whole).write.mode("overwrite").parquet(os.path.join(target, "cells", f"batch={batch_id}"))
-        touched.write.mode("overwrite").parquet(os.path.join(target, "written", f"batch={batch_id}"))
+        so_far = all_lines.where(F.col("part").isin(parts) & (F.col("batch") <= batch_id))
+        whole = so_far.join(new.select("file_id").distinct(), "file_id", "left_semi").drop("batch", "part")
+        complete = whole.groupBy("file_id").agg(
+            F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count_distinct("line_no").alias("lines"),
+        ).where("first = 1 AND lines = last").select("file_id").persist()
+        read_lines_as_cells(whole.join(complete, "file_id", "left_semi")).write.mode("overwrite").parquet(
+            os.path.join(target, "cells", f"batch={batch_id}"))
+        complete.write.mode("overwrite").parquet(os.path.join(target, "written", f"batch={batch_id}"))
+        complete.unpersist()
 
     query = (lines.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(target, "checkpoint")))

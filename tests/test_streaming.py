@@ -45,3 +45,22 @@ def test_ledgers_of_many_part_files_are_reconciled_and_late_filings_added(spark,
     assert on_time.where("tax = 'IGST'").first()["left_rows_unreconciled"] == 5
     filed.where("row_no >= 15").write.mode("append").parquet(f"{folder}/gst_return.parquet")
     assert_same_rows(published().toPandas(), gst.gst_summary(register, filed).toPandas(), ["tax"])
+
+
+def test_uploads_are_ingested_when_all_their_lines_are_there(spark, tmp_path):
+    folder, target = str(tmp_path / "in"), str(tmp_path / "out")
+    lines = spark.createDataFrame(
+        [(1, "a.csv", 1, "x,y"), (1, "a.csv", 2, "1,2"), (2, "b.csv", 1, "x;y"), (2, "b.csv", 3, "5;6"),
+         (2, "b.csv", 2, "3;4")], jobs.SCHEMAS["upload_lines"])
+
+    def ingested(arrived):
+        arrived.write.mode("append").parquet(f"{folder}/upload_lines.parquet")
+        jobs.ingest_uploads(spark, folder, target).awaitTermination()
+        return jobs.ingested_cells(spark, target).toPandas()
+
+    late = "file_id = 2 AND line_no = 2"
+    keys = ["file_id", "line_no", "column_no"]
+    assert ingested(lines.where("false")).empty
+    assert_same_rows(ingested(lines.where(f"NOT ({late})").repartition(3)),
+                     uploads.read_lines_as_cells(lines.where("file_id = 1")).toPandas(), keys)
+    assert_same_rows(ingested(lines.where(late)), uploads.read_lines_as_cells(lines).toPandas(), keys)
