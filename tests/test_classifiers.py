@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -45,3 +47,22 @@ def test_messages_beat_conversation_majority(spark, sf_dir):
         F.avg(F.coalesce(F.col("majority") == F.col("label"), F.lit(False)).cast("double"))).collect()[0][0]
     assert acc >= base
     assert C.classify_messages(fit, score).count() == score.count()
+
+
+def test_messages_are_not_gathered_by_candidate_item(spark):
+    # Made-up chat messages; the last two name no agenda item.
+    messages = spark.createDataFrame(
+        [(1, 1, 1, "user", "pump valve pump", "Repairs"), (2, 1, 2, "user", "invoice unpaid invoice", " bills "),
+         (3, 1, 3, "user", "valve and pump", None), (4, 1, 4, "user", "unpaid invoice", "misc")],
+        "message_id long, meeting_id long, invitee_id long, sender string, text string, agenda_tag string")
+    agenda = spark.createDataFrame([(1, 1, "Repairs", "discussion"), (1, 2, "Bills", "discussion")],
+                                   "meeting_id long, position int, title string, kind string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to copy
+    try:
+        out = C.classify_messages(*C.message_frames(messages, agenda))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in out.collect()} == {(3, "Repairs"), (4, "Bills")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"hashpartitioning\(label#\d+, (token#\d+, )?\d+\)", plan)
